@@ -22,7 +22,15 @@ def null_first_bucket(bucket: Column) -> Column:
     return F.coalesce(bucket.cast("long"), F.lit(_MIN_LONG))
 
 
-def running_sums(df: DataFrame, key: str, bucket: Column, order: list[Column], values: dict[str, Column],
+def _join_null_safe(rows: DataFrame, chunks: DataFrame, keys: list[str]) -> DataFrame:
+    """Equi-join on ``keys`` where a null key matches a null key (a null account is a key too)."""
+    right = chunks.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                          *[c for c in chunks.columns if c not in keys])
+    cond = [rows[k].eqNullSafe(right[f"_r_{k}"]) for k in keys]
+    return rows.join(right, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+
+
+def running_sums(df: DataFrame, key: str | list[str], bucket: Column, order: list[Column], values: dict[str, Column],
                  with_key_totals: bool = False) -> DataFrame:
     """Add, for each name in ``values``, the running sum of that value over the
     key's rows in ``(bucket, *order)`` order, current row included.
@@ -30,21 +38,22 @@ def running_sums(df: DataFrame, key: str, bucket: Column, order: list[Column], v
     ``bucket`` must be non-decreasing in that order. With ``with_key_totals``
     each row also gets ``<name>_key_total``, the sum over all rows of its key.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     staged = df.withColumn("_bucket", bucket)
     for name, value in values.items():
         staged = staged.withColumn(f"_v_{name}", value)
 
-    chunk = staged.groupBy(key, "_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_c_{n}") for n in values])
-    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(key)
+    chunk = staged.groupBy(*keys, "_bucket").agg(*[F.sum(f"_v_{n}").alias(f"_c_{n}") for n in values])
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
     offsets = chunk.select(
-        key, "_bucket",
+        *keys, "_bucket",
         *[F.coalesce(F.sum(f"_c_{n}").over(earlier), F.lit(0)).alias(f"_o_{n}") for n in values],
         *([F.sum(f"_c_{n}").over(whole).alias(f"{n}_key_total") for n in values] if with_key_totals else []),
     )
 
-    inside = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = staged.join(offsets, [key, "_bucket"], "inner")
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    out = _join_null_safe(staged, offsets, [*keys, "_bucket"])
     for name in values:
         out = out.withColumn(name, (F.col(f"_o_{name}") + F.sum(f"_v_{name}").over(inside)))
     drop = ["_bucket"] + [f"_v_{n}" for n in values] + [f"_o_{n}" for n in values]
@@ -60,6 +69,6 @@ def running_max_before(df: DataFrame, key: str, bucket: Column, order: list[Colu
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunk.select(key, "_bucket", F.max("_c").over(earlier).alias("_o"))
     inside = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    out = staged.join(offsets, [key, "_bucket"], "inner")
+    out = _join_null_safe(staged, offsets, [key, "_bucket"])
     out = out.withColumn(name, F.greatest(F.col("_o"), F.max("_v").over(inside)))
     return out.drop("_bucket", "_v", "_o")
