@@ -61,14 +61,15 @@ def running_sums(df: DataFrame, key: str | list[str], bucket: Column, order: lis
 
 
 def running_max_before(df: DataFrame, key: str, bucket: Column, order: list[Column], value: Column,
-                       name: str) -> DataFrame:
-    """Add ``name``: the largest ``value`` among the key's rows strictly before
-    each row in ``(bucket, *order)`` order (null for the first row)."""
+                       name: str, inclusive: bool = False) -> DataFrame:
+    """Add ``name``: the largest non-null ``value`` among the key's rows before
+    each row in ``(bucket, *order)`` order, the row itself too when ``inclusive``."""
     staged = df.withColumn("_bucket", bucket).withColumn("_v", value)
     chunk = staged.groupBy(key, "_bucket").agg(F.max("_v").alias("_c"))
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunk.select(key, "_bucket", F.max("_c").over(earlier).alias("_o"))
-    inside = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding,
+                                                                           0 if inclusive else -1)
     out = _join_null_safe(staged, offsets, [key, "_bucket"])
     out = out.withColumn(name, F.greatest(F.col("_o"), F.max("_v").over(inside)))
     return out.drop("_bucket", "_v", "_o")

@@ -111,3 +111,40 @@ def settle(cleaned: pd.DataFrame, store: dict) -> dict:
         else:
             out[r["seq"]] = ("ok", bal[acc]) if acc in bal else ("unknown_account", None)
     return out
+
+
+def apply_changes(ledger: pd.DataFrame, account_ids: set, changes: pd.DataFrame) -> dict:
+    """change_id -> status, applying requests one at a time in change_id order."""
+    rows = {r["id"]: dict(r) for _, r in ledger.iterrows()}
+    accounts = set(account_ids)
+    out = {}
+    for _, c in changes.sort_values("change_id").iterrows():
+        target, action, tid = c["target"], c["action"], c["target_id"]
+        if target == "transactions" and action == "UPDATE":
+            if tid not in rows:
+                st = "no_match"
+            elif c["set_type"] is not None:
+                st = "type_immutable"
+            elif c["set_amount"] is not None and c["set_amount"] <= 0:
+                st = "invalid_amount"
+            else:
+                st = "ok"
+                if c["set_amount"] is not None:
+                    rows[tid]["amount"] = c["set_amount"]
+                if c["set_description"] is not None:
+                    rows[tid]["description"] = c["set_description"]
+        elif target == "transactions" and action == "DELETE":
+            st = "ok" if tid in rows else "no_match"
+            rows.pop(tid, None)
+        elif target == "accounts" and action == "DELETE":
+            if tid not in accounts:
+                st = "no_match"
+            elif any(r["account_id"] == tid for r in rows.values()):
+                st = "has_transactions"
+            else:
+                st = "ok"
+                accounts.discard(tid)
+        else:
+            st = "invalid_request"
+        out[c["change_id"]] = st
+    return out, rows, accounts
