@@ -3,9 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, including tabs, newlines and Unicode spaces
-# such as U+00A0 and U+2003 (Spark's own trim only removes ASCII blanks).
-_OUTER_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# White space stripped from the ends of hand-typed fields: ASCII space, tab,
+# line feed, vertical tab, form feed and carriage return, then the Unicode space
+# separators (no-break, ogham, en quad to hair space, line and paragraph
+# separators, narrow no-break, medium mathematical and ideographic space).
+OUTER_SPACE = (" \t\n\x0b\x0c\r"
+               "\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 # Operation spellings accepted from tellers and clients, case-sensitive, and the
 # ledger operation each one means.
@@ -22,8 +26,11 @@ OP_SPELLINGS = {
 
 
 def trim_space(c: Column) -> Column:
-    """Strip outer white space (Unicode spaces included); blank text becomes null."""
-    stripped = F.regexp_replace(c, _OUTER_SPACE, "")
+    """Strip outer white space (Unicode spaces included); blank text becomes null.
+
+    A character-set trim, linear in the text and free of regex backtracking.
+    """
+    stripped = F.trim(c, F.lit(OUTER_SPACE))
     return F.when(stripped == "", F.lit(None).cast("string")).otherwise(stripped)
 
 

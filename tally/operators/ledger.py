@@ -41,6 +41,20 @@ def ledger_rows(tx: DataFrame) -> DataFrame:
     return unique_key_rows(tx.select(*TX_COLUMNS), "id").where(is_ledger_valid())
 
 
+def ledger_rows_where(tx: DataFrame, condition: Column) -> DataFrame:
+    """Ledger rows that satisfy ``condition``, without de-duplicating the whole table.
+
+    Only ids that occur among the selected rows can conflict with them, so all
+    rows carrying such an id (and no others) go through the uniqueness check.
+    A narrow first pass (id and the condition's columns) finds those ids; for a
+    selective condition this replaces a shuffle of the whole ledger with a
+    semi-join against a small id set.
+    """
+    ids = tx.where(condition).select("id").distinct()
+    candidates = tx.select(*TX_COLUMNS).join(ids, "id", "left_semi")
+    return ledger_rows(candidates).where(condition)
+
+
 def distinct_accounts(accounts: DataFrame) -> DataFrame:
     """One row per account id; equal ids are exact copies, so a hash distinct suffices."""
     return accounts.select("id", "name", "created_at").distinct()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.money import DEPOSIT, WITHDRAWAL, signed_amount, total, zero
 from tally.functions.time import epoch_second, hour_bucket, utc_day, year_month
-from tally.operators.ledger import account_dim, distinct_accounts
+from tally.operators.ledger import account_dim, distinct_accounts, ledger_rows_where
 from tally.operators.prefix import null_first_bucket, running_sums
 
 _MICROS_PER_SECOND = 1_000_000
@@ -194,12 +194,17 @@ def daily_closing_balances(ledger: DataFrame) -> DataFrame:
                        "n_rows")
 
 
-def transactions_on_day(ledger: DataFrame, day: dt.date) -> DataFrame:
-    """Ledger rows posted on one UTC day, as a half-open time range so it prunes."""
+def on_day(day: dt.date) -> Column:
+    """Posted on one UTC day, as a half-open time range (pushed to the scan, prunes partitions)."""
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
-    return ledger.where((F.col("created_at") >= F.lit(start).cast("timestamp_ntz"))
-                        & (F.col("created_at") < F.lit(end).cast("timestamp_ntz")))
+    return ((F.col("created_at") >= F.lit(start).cast("timestamp_ntz"))
+            & (F.col("created_at") < F.lit(end).cast("timestamp_ntz")))
+
+
+def transactions_on_day(ledger: DataFrame, day: dt.date) -> DataFrame:
+    """Ledger rows posted on one UTC day."""
+    return ledger.where(on_day(day))
 
 
 # --- ordered listings -----------------------------------------------------
@@ -225,6 +230,16 @@ def for_account_name(accounts: DataFrame, ledger: DataFrame, name: str) -> DataF
     return account_statement(ledger.join(target, "account_id", "left_semi"))
 
 
+def for_account_name_in(accounts: DataFrame, tx: DataFrame, name: str) -> DataFrame:
+    """As ``for_account_name`` over raw transactions, checking only the target's ids.
+
+    The target id is a scalar subquery, so the ledger-row check runs on the
+    rows sharing an id with the account's rows instead of on the whole table.
+    """
+    target = (distinct_accounts(accounts).where(F.col("name") == F.lit(name)).select(F.min("id"))).scalar()
+    return account_statement(ledger_rows_where(tx, F.col("account_id") == target))
+
+
 def first_overdraft_point(ledger: DataFrame) -> DataFrame:
     """First ledger row after which the account's running balance is below zero."""
     bal = running_sums(ledger, "account_id", _time_bucket(), _oldest_first(), {"_bal": signed_amount()})

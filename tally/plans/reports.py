@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.operators import reports as R
-from tally.operators.ledger import ledger_rows
+from tally.operators.ledger import ledger_rows, ledger_rows_where
 from tally.plans.oracle import LEDGER_CTE, SIGNED
 from tally.sources.tables import read_table
 
@@ -65,7 +65,8 @@ FROM ledger
 
 
 def transactions_on_day(spark: SparkSession, data_dir: str, day: dt.date = DEFAULT_TODAY) -> DataFrame:
-    return R.transactions_on_day(_ledger(spark, data_dir), day)
+    tx = read_table(spark, data_dir, "account_transactions")
+    return ledger_rows_where(tx, R.on_day(day))
 
 
 TRANSACTIONS_ON_DAY_SQL = LEDGER_CTE + f"""
@@ -179,7 +180,7 @@ def for_account_name(spark: SparkSession, data_dir: str, name: str | None = None
     if name is None:
         found = _first_named(spark, data_dir, 1)
         name = found[0] if found else ""
-    return R.for_account_name(_accounts(spark, data_dir), _ledger(spark, data_dir), name)
+    return R.for_account_name_in(_accounts(spark, data_dir), read_table(spark, data_dir, "account_transactions"), name)
 
 
 FOR_ACCOUNT_NAME_SQL = LEDGER_CTE + f"""
