@@ -240,6 +240,18 @@ def for_account_name_in(accounts: DataFrame, tx: DataFrame, name: str) -> DataFr
     return account_statement(ledger_rows_where(tx, F.col("account_id") == target))
 
 
+def for_account(report: DataFrame, accounts: DataFrame, name: str, key: str = "account_id") -> DataFrame:
+    """Restrict any per-account report to the lowest-id account named exactly ``name``."""
+    target = distinct_accounts(accounts).where(F.col("name") == F.lit(name)).select(F.min("id")).scalar()
+    return report.where(F.col(key) == target)
+
+
+def for_accounts(report: DataFrame, accounts: DataFrame, names: Sequence[str], key: str = "account_id") -> DataFrame:
+    """Restrict any per-account report to every account named exactly as one of ``names``."""
+    targets = distinct_accounts(accounts).where(F.col("name").isin(list(names))).select(F.col("id").alias(key))
+    return report.join(targets, key, "left_semi")
+
+
 def first_overdraft_point(ledger: DataFrame) -> DataFrame:
     """First ledger row after which the account's running balance is below zero."""
     bal = running_sums(ledger, "account_id", _time_bucket(), _oldest_first(), {"_bal": signed_amount()})

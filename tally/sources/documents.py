@@ -152,3 +152,16 @@ def export_account_documents(accounts: DataFrame, ledger: DataFrame) -> DataFram
 def write_account_documents(docs: DataFrame, path: str) -> None:
     """Write each document as its own text file, in a folder named by its file name."""
     docs.repartition("file_name").write.mode("overwrite").partitionBy("file_name").text(path)
+
+
+def read_document_files(spark, folder: str) -> DataFrame:
+    """A folder of account JSON files as ``file_name, content`` rows.
+
+    Each file is read whole (one row per file). Its document name is the file's
+    own name (``conta_<account>.json``), or, for files laid out by
+    ``write_account_documents``, the ``file_name=...`` folder holding it.
+    """
+    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(folder)
+    from_folder = F.regexp_extract(F.col("_metadata.file_path"), r"file_name=([^/]+)/[^/]*$", 1)
+    name = F.when(from_folder != "", F.url_decode(from_folder)).otherwise(F.col("_metadata.file_name"))
+    return files.select(name.alias("file_name"), F.col("value").alias("content"))
