@@ -33,10 +33,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpo
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared work folder, read from the session."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared work folder, read from the session.
+
+    ``spark.checkpoint.dir`` when set; otherwise a folder under the SQL
+    warehouse (shared storage on a cluster), which then also becomes the
+    checkpoint folder so ``DataFrame.checkpoint`` works.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tally-work"
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -60,9 +60,14 @@ def test_post_transaction_batches_matches_sequential_model(spark, data_root, whi
     assert ids == list(range(last + 1, last + 1 + len(ids)))
     accepted = sorted((r.seq, r.tx_id) for r in out if r.status == "ok")
     assert [t for _, t in accepted] == ids
-    written = spark.read.parquet(str(tmp_path / "run" / "audit"))
+    written = spark.read.parquet(str(tmp_path / "run" / "audit_appended"))
     assert written.count() == len(ids)
     assert written.where("action = 'INSERT'").count() == len(ids)
+    appended = spark.read.parquet(str(tmp_path / "run" / "ledger_appended"))
+    assert sorted(r.id for r in appended.collect()) == ids
+    again = jobs.post_transaction_batches(spark, folder, out_dir=str(tmp_path / "run")).count()
+    assert again == len(out)
+    assert spark.read.parquet(str(tmp_path / "run" / "ledger_appended")).count() == len(ids)
 
 
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
