@@ -18,14 +18,18 @@ from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tally.session import shared_dir
+
 # Row kinds of a scan input; OPEN carries an opening balance.
 OPEN, DEPOSIT, WITHDRAWAL, INQUIRY = 0, 1, 2, 3
 
 OK = "ok"
+# Orders per segment of a heavy key; one segment is the unit of parallel work.
+SEGMENT_ORDERS = 1 << 16
 INSUFFICIENT = "insufficient_funds"
 UNKNOWN = "unknown_account"
 
@@ -77,23 +81,95 @@ def settle_step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out[out["kind"] != OPEN]
 
 
-def settle_in_order(rows: DataFrame, openings: DataFrame) -> DataFrame:
+def _sequential_scan(staged: DataFrame, opening_rows: DataFrame, schema: T.StructType) -> DataFrame:
+    both = staged.unionByName(opening_rows)
+    # Null order sorts first, so an opening row precedes its key's rows.
+    ordered = both.repartition("key").sortWithinPartitions(F.col("key"), F.col("order").asc_nulls_first())
+    return ordered.mapInPandas(settle_step, schema)
+
+
+def _opening_rows(openings: DataFrame, staged: DataFrame) -> DataFrame:
+    fill = {f.name: F.lit(None).cast(f.dataType) for f in staged.schema.fields}
+    fill.update({"key": F.col("key").cast(staged.schema["key"].dataType), "kind": F.lit(OPEN),
+                 "cents": F.col("cents").cast("decimal(38,0)")})
+    return openings.select(*[fill[c].alias(c) for c in staged.columns])
+
+
+def settle_in_order(rows: DataFrame, openings: DataFrame, heavy_share: float = 0.01,
+                    segment_orders: int = SEGMENT_ORDERS) -> DataFrame:
     """Decide every row under the no-overdraft rule, per ``key`` in ``order`` order.
 
     ``rows`` has ``key``, ``order`` (long, unique within a key), ``kind``
     (DEPOSIT, WITHDRAWAL or INQUIRY), ``cents`` and any other columns, which pass
     through. ``openings`` has ``key`` and ``cents``, one row per key that exists
     before the scan. Adds ``status`` and ``balance_cents`` (set on ok rows).
+
+    Keys holding at least ``heavy_share`` of the rows (so at most
+    ``1 / heavy_share`` keys) are split into segments of ``segment_orders``
+    consecutive orders; see ``_split_heavy``.
     """
     staged = (rows.withColumn("order", F.col("order").cast("long")).withColumn("kind", F.col("kind").cast("int"))
               .withColumn("cents", F.col("cents").cast("decimal(38,0)")))
-    fill = {f.name: F.lit(None).cast(f.dataType) for f in staged.schema.fields}
-    fill.update({"key": F.col("key").cast(staged.schema["key"].dataType), "kind": F.lit(OPEN),
-                 "cents": F.col("cents").cast("decimal(38,0)")})
-    opening_rows = openings.select(*[fill[c].alias(c) for c in staged.columns])
-    both = staged.unionByName(opening_rows)
-    # Null order sorts first, so an opening row precedes its key's rows.
-    ordered = both.repartition("key").sortWithinPartitions(F.col("key"), F.col("order").asc_nulls_first())
     schema = T.StructType(staged.schema.fields + [T.StructField("status", T.StringType()),
                                                   T.StructField("balance_cents", T.DecimalType(38, 0))])
-    return ordered.mapInPandas(settle_step, schema)
+    # The input feeds several branches (key counts, light keys, heavy keys);
+    # writing it once to the shared checkpoint folder keeps them from each
+    # recomputing the upstream plan, and a lost executor re-reads it.
+    shared_dir(rows.sparkSession)
+    staged = staged.checkpoint()
+    openings = openings.checkpoint()
+    total = staged.count()
+    # At most 1 / heavy_share keys qualify, so this list has a fixed bound.
+    heavy = [r["key"] for r in staged.groupBy("key").agg(F.count("*").alias("_n"))
+             .where(F.col("_n") >= F.lit(total * heavy_share)).select("key").collect()]
+    if not heavy:
+        return _sequential_scan(staged, _opening_rows(openings, staged), schema)
+    is_heavy = F.col("key").isin(heavy)
+    fast, tail, tail_open = _split_heavy(staged.where(is_heavy), openings.where(is_heavy), segment_orders)
+    light_open = openings.where(~is_heavy)
+    scanned = _sequential_scan(staged.where(~is_heavy).unionByName(tail),
+                               _opening_rows(light_open.unionByName(tail_open), staged), schema)
+    return scanned.unionByName(fast.select(*schema.names))
+
+
+def _split_heavy(hot: DataFrame, hot_open: DataFrame, segment_orders: int):
+    """Decide the leading segments of heavy keys in parallel; return the rest for the scan.
+
+    Per segment, with P the running signed sum inside it: ``net`` is its total
+    and ``need`` the largest -P after a withdrawal, the lowest start balance at
+    which every withdrawal in it passes. Chaining segments per key (a window
+    over a table of one row per segment), a segment whose key exists and whose
+    start covers ``need`` accepts every row, and its start plus ``net`` is the
+    next segment's start. Such segments are decided from P alone; from a key's
+    first segment that is not covered, rows go to the sequential scan, opening
+    at that segment's exact start.
+    """
+    seg = F.floor(F.col("order") / F.lit(segment_orders)).cast("long")
+    signed = (F.when(F.col("kind") == DEPOSIT, F.col("cents"))
+              .when(F.col("kind") == WITHDRAWAL, -F.col("cents")).otherwise(F.lit(0)))
+    inside = Window.partitionBy("key", "_seg").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
+    walked = hot.withColumn("_seg", seg).withColumn("_p", F.sum(signed).over(inside))
+    summary = walked.groupBy("key", "_seg").agg(
+        F.max(F.when(F.col("kind") == WITHDRAWAL, -F.col("_p"))).alias("_need"),
+        F.sum(signed).alias("_net"),
+        F.max((F.col("kind") == DEPOSIT).cast("int")).alias("_dep"))
+    opening = hot_open.select("key", F.col("cents").alias("_open"))
+    before = Window.partitionBy("key").orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    chain = (summary.join(opening, "key", "left")
+             .withColumn("_start", F.coalesce("_open", F.lit(0)) + F.coalesce(F.sum("_net").over(before), F.lit(0)))
+             .withColumn("_exists", F.col("_open").isNotNull()
+                         | (F.coalesce(F.max("_dep").over(before), F.lit(0)) == 1)))
+    covered = F.col("_exists") & (F.col("_need").isNull() | (F.col("_start") >= F.col("_need")))
+    first_gap = chain.where(~covered).groupBy("key").agg(F.min("_seg").alias("_gap"))
+    decided = chain.join(first_gap, "key", "left").select(
+        "key", "_seg", "_start", "_exists",
+        (F.col("_gap").isNull() | (F.col("_seg") < F.col("_gap"))).alias("_fast"),
+        (F.col("_seg") == F.col("_gap")).alias("_first_gap"))
+    joined = walked.join(decided, ["key", "_seg"], "inner")
+    cols = [c for c in hot.columns]
+    fast = joined.where(F.col("_fast")).select(
+        *cols, F.lit(OK).alias("status"), (F.col("_start") + F.col("_p")).cast("decimal(38,0)").alias("balance_cents"))
+    tail = joined.where(~F.col("_fast")).select(*cols)
+    tail_open = decided.where(F.col("_first_gap") & F.col("_exists")).select(
+        "key", F.col("_start").cast("decimal(38,0)").alias("cents"))
+    return fast, tail, tail_open
