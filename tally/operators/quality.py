@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.money import LEDGER_TYPES
-from tally.operators.ledger import distinct_accounts
 from tally.operators.prefix import running_max_before
 
 # Ids per block when an account's rows are scanned in id order; a busy account
@@ -131,7 +130,3 @@ def rebuild_ledger_from_audit(audit: DataFrame) -> DataFrame:
             .select(F.col("tx_id").alias("id"), "_l.account_id", "_l.type", "_l.amount", "_l.description",
                     F.col("_l.created_at").alias("inserted_at")))
 
-
-def known_accounts(accounts: DataFrame) -> DataFrame:
-    """Distinct account ids, for existence checks."""
-    return distinct_accounts(accounts).select(F.col("id").alias("account_id"))

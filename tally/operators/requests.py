@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.functions.money import parse_amount_text, total
+from tally.functions.money import cents_text, parse_amount_text, total
 from tally.functions.text import translate_op, trim_space
 from tally.operators.prefix import running_sums
 from tally.operators.scan import DEPOSIT, INQUIRY, WITHDRAWAL, from_cents, settle_in_order, to_cents
@@ -134,7 +134,7 @@ def history_report(history: DataFrame, tz: str = "Europe/Lisbon") -> DataFrame:
     local = F.convert_timezone(F.lit("UTC"), F.lit(tz), F.col("ts"))
 
     def money_text(c: str) -> Column:
-        return F.coalesce(F.col(c).cast("decimal(28,2)").cast("string"), F.lit("-"))
+        return F.coalesce(cents_text(F.col(c)), F.lit("-"))
 
     return history.select(
         "seq", F.date_format(local, "dd/MM/yyyy, HH:mm:ss").alias("time_text"), "account",
