@@ -130,3 +130,22 @@ def rebuild_ledger_from_audit(audit: DataFrame) -> DataFrame:
             .select(F.col("tx_id").alias("id"), "_l.account_id", "_l.type", "_l.amount", "_l.description",
                     F.col("_l.created_at").alias("inserted_at")))
 
+
+
+def quality_summary(accounts: DataFrame, tx: DataFrame, audit: DataFrame) -> DataFrame:
+    """Counts per table of each row validation outcome and of repeated ids.
+
+    ``check_name`` is ``row_status`` (outcome = the row's status) or
+    ``repeated_id`` (outcome ``copies`` when all rows of an id are equal, else
+    ``conflicting``; n counts ids).
+    """
+    statuses = (validate_accounts(accounts).select(F.lit("accounts").alias("table_name"), "status")
+                .unionByName(validate_transactions(tx, accounts)
+                             .select(F.lit("account_transactions").alias("table_name"), "status"))
+                .unionByName(validate_audit(audit).select(F.lit("tx_audit").alias("table_name"), "status"))
+                .select("table_name", F.lit("row_status").alias("check_name"), F.col("status").alias("outcome")))
+    repeats = duplicate_keys({"accounts": accounts, "account_transactions": tx, "tx_audit": audit}).select(
+        "table_name", F.lit("repeated_id").alias("check_name"),
+        F.when(F.col("n_distinct") == 1, "copies").otherwise("conflicting").alias("outcome"))
+    return statuses.unionByName(repeats).groupBy("table_name", "check_name", "outcome").agg(
+        F.count("*").alias("n"))

@@ -146,3 +146,28 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.approx_heavy_accounts(_ledger(spark, data_dir))
+
+
+def ledger_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One data-quality dashboard over the three extracts: rows per validation outcome
+    and ids held by several rows (as exact copies only, or with conflicting content)."""
+    return Q.quality_summary(read_table(spark, data_dir, "accounts"),
+                             read_table(spark, data_dir, "account_transactions"),
+                             read_table(spark, data_dir, "tx_audit"))
+
+
+LEDGER_QUALITY_SUMMARY_SQL = f"""
+WITH v AS (
+  SELECT 'accounts' AS table_name, 'row_status' AS check_name,
+         CASE WHEN name IS NULL THEN 'missing_name' ELSE 'ok' END AS outcome FROM accounts
+  UNION ALL SELECT 'account_transactions', 'row_status', {_TX_STATUS} FROM account_transactions
+  UNION ALL SELECT 'tx_audit', 'row_status',
+    CASE WHEN action IS NULL OR action NOT IN ('INSERT', 'DELETE') THEN 'invalid_action'
+         WHEN tx_id IS NULL THEN 'missing_tx'
+         WHEN type IS NULL OR type NOT IN ('deposit', 'withdrawal') THEN 'invalid_type'
+         WHEN amount IS NULL OR amount <= 0 THEN 'invalid_amount' ELSE 'ok' END FROM tx_audit
+  UNION ALL SELECT table_name, 'repeated_id', CASE WHEN n_distinct = 1 THEN 'copies' ELSE 'conflicting' END
+  FROM ({DUPLICATE_KEYS_SQL})
+)
+SELECT table_name, check_name, outcome, COUNT(*) AS n FROM v GROUP BY ALL
+"""
