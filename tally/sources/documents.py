@@ -150,8 +150,14 @@ def export_account_documents(accounts: DataFrame, ledger: DataFrame) -> DataFram
 
 
 def write_account_documents(docs: DataFrame, path: str) -> None:
-    """Write each document as its own text file, in a folder named by its file name."""
-    docs.repartition("file_name").write.mode("overwrite").partitionBy("file_name").text(path)
+    """Write each document as its own text file, in a folder named by its file name.
+
+    Writing a file per account is file-creation bound rather than byte bound,
+    so the rows are spread over a fixed number of tasks (a count the adaptive
+    planner keeps) instead of the few that their byte size would suggest.
+    """
+    tasks = docs.sparkSession.sparkContext.defaultParallelism * 4
+    docs.repartition(tasks, "file_name").write.mode("overwrite").partitionBy("file_name").text(path)
 
 
 def read_document_files(spark, folder: str) -> DataFrame:
