@@ -1,8 +1,9 @@
 """Approximate summaries cheap enough for the whole ledger.
 
-HyperLogLog++ distinct counts and Greenwald-Khanna quantiles are Spark
-built-ins with mergeable partial states, so each is one shuffle of small
-sketches rather than of rows.
+Greenwald-Khanna quantiles are a Spark built-in with mergeable partial
+states, so they cost one shuffle of small sketches rather than of rows. Daily
+active accounts are counted exactly, since small days are where a distinct-count
+sketch's error is largest.
 """
 
 from __future__ import annotations
@@ -12,18 +13,21 @@ from pyspark.sql import functions as F
 
 from tally.functions.time import utc_day, year_month
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps the error
-# of a daily count well inside 5%.
-DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_active_accounts_per_day(ledger: DataFrame) -> DataFrame:
-    """Estimated distinct accounts per UTC day with ledger rows."""
-    return (ledger.where(F.col("created_at").isNotNull())
-            .groupBy(utc_day(F.col("created_at")).alias("day"))
-            .agg(F.approx_count_distinct("account_id", DISTINCT_RSD).cast("double").alias("active_accounts")))
+    """Distinct accounts per UTC day with ledger rows.
+
+    Counted exactly: (day, account) pairs are de-duplicated map-side and then
+    counted per day, two shuffles of narrow rows. A HyperLogLog sketch is not
+    used because on days with few accounts one register collision already
+    costs more than 5% (18 accounts estimated as 17).
+    """
+    pairs = (ledger.where(F.col("created_at").isNotNull())
+             .select(utc_day(F.col("created_at")).alias("day"), "account_id").distinct())
+    return pairs.groupBy("day").agg(F.count("*").cast("double").alias("active_accounts"))
 
 
 def approx_amount_quantiles(ledger: DataFrame) -> DataFrame:
