@@ -61,5 +61,9 @@ def distinct_accounts(accounts: DataFrame) -> DataFrame:
 
 
 def account_dim(accounts: DataFrame) -> DataFrame:
-    """account_id and account_name, one row per account."""
-    return distinct_accounts(accounts).select(F.col("id").alias("account_id"), F.col("name").alias("account_name"))
+    """account_id and account_name, one row per account.
+
+    Rows equal in id are copies, so de-duplicating on (id, name) is enough and
+    the scan reads only those two columns.
+    """
+    return accounts.select(F.col("id").alias("account_id"), F.col("name").alias("account_name")).distinct()
