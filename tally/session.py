@@ -50,3 +50,29 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared work folder for one run of one job."""
     return f"{shared_dir(spark)}/tally-runs/{label}/{uuid.uuid4().hex}"
+
+
+def tune_for_input(spark: SparkSession, input_bytes: int, target_partition_bytes: int = 256 << 20,
+                   max_partitions: int = 200_000) -> int:
+    """Size shuffles and scans for an input of ``input_bytes`` and return the shuffle partition count.
+
+    Shuffle partitions start at about one per ``target_partition_bytes`` of
+    input so a partition fits executor memory even before the adaptive planner
+    coalesces small ones; scans split files at the same size; skewed join
+    partitions are split at runtime. Jobs never need more than this: the ones
+    with a hot key split it themselves (see ``tally.operators.prefix`` and
+    ``tally.operators.scan``).
+    """
+    partitions = max(spark.sparkContext.defaultParallelism,
+                     min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    conf = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    return partitions

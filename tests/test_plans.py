@@ -40,3 +40,13 @@ def test_balances_prune_columns_of_accounts(spark, small_dir):
 def test_aggregation_is_partial_before_the_shuffle(spark, small_dir):
     plan = plan_of(reports.daily_totals(spark, small_dir))
     assert "partial_sum" in plan
+
+
+def test_tuning_scales_partitions_with_input(spark):
+    from tally.session import tune_for_input
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert tune_for_input(spark, 100 * (1 << 40)) == 200_000 or tune_for_input(spark, 100 * (1 << 40)) > 100_000
+        assert tune_for_input(spark, 1 << 20) == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
