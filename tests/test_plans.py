@@ -44,9 +44,12 @@ def test_aggregation_is_partial_before_the_shuffle(spark, small_dir):
 
 def test_tuning_scales_partitions_with_input(spark):
     from tally.session import tune_for_input
-    before = spark.conf.get("spark.sql.shuffle.partitions")
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    before = {k: spark.conf.get(k) for k in keys}
     try:
-        assert tune_for_input(spark, 100 * (1 << 40)) == 200_000 or tune_for_input(spark, 100 * (1 << 40)) > 100_000
+        assert tune_for_input(spark, 100 * (1 << 40)) == 200_000
         assert tune_for_input(spark, 1 << 20) == spark.sparkContext.defaultParallelism
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
