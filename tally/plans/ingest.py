@@ -12,7 +12,7 @@ from tally.functions.time import year_month
 from tally.operators import reports as R
 from tally.operators.ledger import distinct_accounts, ledger_rows
 from tally.operators.quality import audit_status, transaction_status
-from tally.plans.oracle import LEDGER_CTE
+from tally.plans.statements import LEDGER_CTE
 from tally.session import new_run_dir
 from tally.sources.tables import read_ledger, write_table, write_transactions
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tally.operators import quality as Q
 from tally.operators import sketches as S
 from tally.operators.ledger import ledger_rows
-from tally.plans.oracle import LEDGER_CTE
+from tally.plans.statements import LEDGER_CTE
 from tally.sources.tables import read_table
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tally.operators import reports as R
 from tally.operators.ledger import ledger_rows, ledger_rows_where
-from tally.plans.oracle import LEDGER_CTE, SIGNED
+from tally.plans.statements import LEDGER_CTE, SIGNED
 from tally.sources.tables import read_table
 
 # Parameters the scheduled reports run with when none are given.

@@ -1,7 +1,7 @@
 """Shared SQL fragments for the plain-SQL statements of what the jobs return.
 
 The statements run on any engine that reads the tables as views under their
-own names; the jobs' tests use them as independent references.
+own names; the jobs' tests compare each job with its statement.
 """
 
 # Ledger rows: distinct transactions whose id no other distinct row carries,

@@ -1,4 +1,4 @@
-"""Sequential reference models of the order-sensitive rules, row by row in plain Python.
+"""Sequential models of the order-sensitive rules, row by row in plain Python.
 
 They mirror the rules in their most literal form (one account balance dict,
 one pass in arrival order) so the distributed jobs can be checked against them.
