@@ -4,6 +4,8 @@ They never pass through the session time zone, so a job gives the same days,
 months and orderings whatever zone the cluster runs in.
 """
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,20 @@ def _micros(c: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), c)
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime holding UTC.
+
+    Goes through text, so neither the Python process's nor the session's time
+    zone touches the value.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def utc_now() -> Column:
+    """The current time as a ``timestamp_ntz`` holding UTC."""
+    return F.convert_timezone(None, F.lit("UTC"), F.current_timestamp())
+
+
 def epoch_second(c: Column) -> Column:
     """Whole UTC seconds since 1970 (floored): the posting time cut to the second."""
     micros = _micros(c)
@@ -31,9 +47,28 @@ def utc_day(c: Column) -> Column:
 
 
 def year_month(c: Column) -> Column:
-    return F.date_format(c, "yyyy-MM")
+    """'yyyy-MM' of a time."""
+    return F.when(c.isNotNull(), F.format_string("%04d-%02d", F.year(c), F.month(c)))
+
+
+def _millis(c: Column) -> Column:
+    return F.floor(F.pmod(_micros(c), F.lit(1_000_000)) / F.lit(1000)).cast("int")
 
 
 def iso_utc_millis(c: Column) -> Column:
-    """ISO-8601 text with milliseconds and a 'Z', as account documents store times."""
-    return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    """ISO-8601 text with milliseconds and a 'Z', as account documents store times.
+
+    Built from the value's own fields: ``date_format`` would pass a
+    ``timestamp_ntz`` through the session time zone and shift wall-clock
+    times that fall in a daylight-saving gap there.
+    """
+    return F.when(c.isNotNull(), F.format_string(
+        "%04d-%02d-%02dT%02d:%02d:%02d.%03dZ", F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+        F.second(c), _millis(c)))
+
+
+def display_time(c: Column) -> Column:
+    """'dd/MM/yyyy, HH:mm:ss' of a wall-clock time, independent of the session time zone."""
+    return F.when(c.isNotNull(), F.format_string(
+        "%02d/%02d/%04d, %02d:%02d:%02d", F.dayofmonth(c), F.month(c), F.year(c), F.hour(c), F.minute(c),
+        F.second(c)))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.functions.time import ntz_literal
 from tally.functions.money import LEDGER_TYPES
 from tally.operators.prefix import running_max_before
 
@@ -102,7 +103,7 @@ def audit_reconciliation(ledger: DataFrame, audit: DataFrame, since: dt.datetime
         F.max_by(F.when(F.col("action") == "INSERT", F.col("amount")),
                  F.when(F.col("action") == "INSERT", F.struct("created_at", "id"))).alias("_insert_amount"),
     )
-    since_col = (F.lit(since).cast("timestamp_ntz") if since is not None
+    since_col = (ntz_literal(since) if since is not None
                  else audit.select(F.min("created_at")).scalar())
     led = ledger.select(F.col("id").alias("tx_id"), F.col("amount").alias("_amount"), "created_at")
     both = led.join(per_tx, "tx_id", "full_outer")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.money import DEPOSIT, WITHDRAWAL, signed_amount, total, zero
-from tally.functions.time import epoch_second, hour_bucket, utc_day, year_month
+from tally.functions.time import epoch_second, hour_bucket, ntz_literal, utc_day, year_month
 from tally.operators.ledger import account_dim, distinct_accounts, ledger_rows_where
 from tally.operators.prefix import null_first_bucket, running_sums
 
@@ -99,7 +99,7 @@ def today_snapshot(accounts: DataFrame, ledger: DataFrame, today: dt.date) -> Da
 
 def balance_as_of(accounts: DataFrame, ledger: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Balance and row count of every account over rows posted at or before ``cutoff``."""
-    upto = ledger.where(F.col("created_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+    upto = ledger.where(F.col("created_at") <= ntz_literal(cutoff))
     sums = upto.groupBy("account_id").agg(F.sum(signed_amount()).alias("balance"), F.count("*").alias("n_rows"))
     return (account_dim(accounts).join(sums, "account_id", "left")
             .select("account_id", "account_name",
@@ -135,7 +135,7 @@ def _zero_if_null(c: str) -> Column:
 
 def dormant_accounts(accounts: DataFrame, ledger: DataFrame, since: dt.datetime) -> DataFrame:
     """Accounts with no ledger row at or after ``since``, with last activity and balance."""
-    since_lit = F.lit(since).cast("timestamp_ntz")
+    since_lit = ntz_literal(since)
     sums = ledger.groupBy("account_id").agg(
         F.max("created_at").alias("last_at"),
         F.sum(signed_amount()).alias("balance"),
@@ -198,8 +198,8 @@ def on_day(day: dt.date) -> Column:
     """Posted on one UTC day, as a half-open time range (pushed to the scan, prunes partitions)."""
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
-    return ((F.col("created_at") >= F.lit(start).cast("timestamp_ntz"))
-            & (F.col("created_at") < F.lit(end).cast("timestamp_ntz")))
+    return ((F.col("created_at") >= ntz_literal(start))
+            & (F.col("created_at") < ntz_literal(end)))
 
 
 def transactions_on_day(ledger: DataFrame, day: dt.date) -> DataFrame:

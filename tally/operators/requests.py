@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tally.functions.money import cents_text, parse_amount_text, total
 from tally.functions.text import translate_op, trim_space
+from tally.functions.time import display_time
 from tally.operators.prefix import running_sums
 from tally.operators.scan import DEPOSIT, INQUIRY, WITHDRAWAL, from_cents, settle_in_order, to_cents
 
@@ -137,7 +138,7 @@ def history_report(history: DataFrame, tz: str = "Europe/Lisbon") -> DataFrame:
         return F.coalesce(cents_text(F.col(c)), F.lit("-"))
 
     return history.select(
-        "seq", F.date_format(local, "dd/MM/yyyy, HH:mm:ss").alias("time_text"), "account",
+        "seq", display_time(local).alias("time_text"), "account",
         F.element_at(label, F.col("op")).alias("label"), F.element_at(tag, F.col("op")).alias("tag"),
         money_text("amount").alias("amount_text"), money_text("balance_after").alias("balance_text"), "position")
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions.money import signed_amount
-from tally.functions.time import year_month
+from tally.functions.time import ntz_literal, year_month
 from tally.operators import reports as R
 from tally.operators.ledger import distinct_accounts, ledger_rows
 from tally.operators.quality import audit_status, transaction_status
@@ -98,7 +98,7 @@ def _bucket(c: Column) -> Column:
 
 def build_balances_table(accounts: DataFrame, tx: DataFrame, cutoff: dt.datetime, path: str) -> None:
     """Store balances over rows posted before ``cutoff`` (or undated), bucketed by account."""
-    before = tx.where(F.col("created_at").isNull() | (F.col("created_at") < F.lit(cutoff).cast("timestamp_ntz")))
+    before = tx.where(F.col("created_at").isNull() | (F.col("created_at") < ntz_literal(cutoff)))
     table = R.account_balances(accounts, ledger_rows(before)).select(
         "account_id", "account_name", "balance", F.lit(None).cast("timestamp_ntz").alias("refreshed_through"),
         _bucket(F.col("account_id")).alias("bucket"))
@@ -112,7 +112,7 @@ def balance_increment(tx: DataFrame, cutoff: dt.datetime) -> DataFrame:
     both sides of the cutoff was counted by the stored table but counts in
     neither, so its earlier row is taken back out here.
     """
-    at = F.lit(cutoff).cast("timestamp_ntz")
+    at = ntz_literal(cutoff)
     after = tx.where(F.col("created_at") >= at)
     before = tx.where(F.col("created_at").isNull() | (F.col("created_at") < at))
     new_ids = after.select("id").distinct()
@@ -134,7 +134,7 @@ def merge_balances(spark: SparkSession, accounts: DataFrame, tx: DataFrame, cuto
     """
     known = accounts.select(F.col("id").alias("account_id")).distinct()
     delta = balance_increment(tx, cutoff).join(known, "account_id", "left_semi")
-    at = F.lit(cutoff).cast("timestamp_ntz")
+    at = ntz_literal(cutoff)
     touched = delta.select(_bucket(F.col("account_id")).alias("bucket")).distinct()
     current = spark.read.parquet(path).join(touched, "bucket", "left_semi")
     fresh = F.col("refreshed_through").isNull() | (F.col("refreshed_through") < at)

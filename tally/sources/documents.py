@@ -50,8 +50,8 @@ def _entry_amount(e: Column) -> Column:
 
 def _entry_time(e: Column) -> Column:
     text = _text(F.try_variant_get(e, "$.data", "variant"))
-    return F.when(text.rlike(_ISO_MILLIS), F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"))
-                  .cast("timestamp_ntz"))
+    # Text to timestamp_ntz is a zone-free cast; an impossible date gives null.
+    return F.when(text.rlike(_ISO_MILLIS), F.substring(text, 1, 23).try_cast("timestamp_ntz"))
 
 
 def _parsed(docs: DataFrame) -> DataFrame:

@@ -64,3 +64,17 @@ def test_document_files_round_trip(spark, small_dir, tmp_path):
     D.write_account_documents(docs, str(tmp_path / "files"))
     back = D.read_document_files(spark, str(tmp_path / "files"))
     assert sorted(back.collect()) == sorted(docs.collect())
+
+
+def test_time_texts_ignore_the_session_time_zone(spark):
+    from tally.functions.time import display_time, iso_utc_millis, year_month
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this day does not exist in New York; the stored value is UTC and must not move.
+        row = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 02:30:00.123' AS t").select(
+            iso_utc_millis(F.col("t")).alias("iso"), year_month(F.col("t")).alias("ym"),
+            display_time(F.col("t")).alias("shown")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (row.iso, row.ym, row.shown) == ("2024-03-10T02:30:00.123Z", "2024-03", "10/03/2024, 02:30:00")
