@@ -78,3 +78,25 @@ def test_time_texts_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert (row.iso, row.ym, row.shown) == ("2024-03-10T02:30:00.123Z", "2024-03", "10/03/2024, 02:30:00")
+
+
+def test_scenario_refusals(spark):
+    """A refused large withdrawal and a refused type change leave balances as they were."""
+    from tally.operators import posting as P
+    from tally.schemas import LEDGER_CHANGES, POSTINGS
+    accounts = spark.createDataFrame([(1, "Conta Teste A", T0), (2, "Conta Teste B", T0)], ACCOUNTS)
+    tx = spark.createDataFrame([(1, 1, "deposit", Decimal("1000.00"), None, T0),
+                                (2, 2, "deposit", Decimal("300.00"), None, T0),
+                                (3, 1, "withdrawal", Decimal("250.00"), None, T0)], TRANSACTIONS)
+    ledger = ledger_rows(tx)
+    postings = spark.createDataFrame([(1, 1, 2, "withdrawal", Decimal("9999.99"), None, None)], POSTINGS)
+    decided = P.guard_withdrawals(postings, accounts, ledger).collect()
+    assert [(r.status, r.balance_after) for r in decided] == [("insufficient_funds", None)]
+    latest = R.latest_transaction(ledger).where("account_id = 1").first()
+    changes = spark.createDataFrame([(1, NOW, "transactions", "UPDATE", latest.id, "deposit", None, None)],
+                                    LEDGER_CHANGES)
+    assert [r.status for r in C.update_transactions(ledger, changes).collect()] == ["type_immutable"]
+    balances = {r.account_id: r.balance for r in R.account_balances(accounts, ledger).collect()}
+    assert balances == {1: Decimal("750.00"), 2: Decimal("300.00")}
+    lines = [r.id for r in R.last_transactions(ledger).orderBy("rank").collect()]
+    assert lines == [3, 2, 1]
