@@ -47,3 +47,25 @@ def test_heavy_keys_are_bounded(spark):
                                heavy_share=0.1, segment_orders=10)
     last = out.groupBy("key").agg(F.max("balance_cents").alias("b")).collect()
     assert {r.key: r.b for r in last} == {f"k{i}": Decimal(100 * 100) for i in range(7)}
+
+
+def test_results_do_not_depend_on_partitions_or_arrow_batches(spark, odd_dir):
+    from tally.plans import posting, reports, requests
+
+    def run():
+        return (sorted(posting.guard_withdrawals(spark, odd_dir).collect(), key=repr),
+                sorted(requests.settled_requests(spark, odd_dir).collect(), key=repr),
+                sorted(reports.running_balance(spark, odd_dir).collect(), key=repr))
+
+    baseline = run()
+    keys = ["spark.sql.shuffle.partitions", "spark.sql.execution.arrow.maxRecordsPerBatch",
+            "spark.sql.adaptive.enabled"]
+    before = {k: spark.conf.get(k) for k in keys}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        assert run() == baseline
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
