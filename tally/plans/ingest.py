@@ -135,8 +135,11 @@ def merge_balances(spark: SparkSession, accounts: DataFrame, tx: DataFrame, cuto
     known = accounts.select(F.col("id").alias("account_id")).distinct()
     delta = balance_increment(tx, cutoff).join(known, "account_id", "left_semi")
     at = ntz_literal(cutoff)
-    touched = delta.select(_bucket(F.col("account_id")).alias("bucket")).distinct()
-    current = spark.read.parquet(path).join(touched, "bucket", "left_semi")
+    # At most BALANCE_BUCKETS values: a static partition filter on the stored table.
+    touched = [r.bucket for r in delta.select(_bucket(F.col("account_id")).alias("bucket")).distinct().collect()]
+    if not touched:
+        return
+    current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
     fresh = F.col("refreshed_through").isNull() | (F.col("refreshed_through") < at)
     merged = current.join(delta, "account_id", "left").select(
         "account_id", "account_name",
