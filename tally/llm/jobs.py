@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tally.llm.decontaminate import benchmark_matches
 from tally.llm.line_dedup import dedupe_lines
 from tally.llm.near_documents import near_duplicate_documents
+from tally.llm.packing import pack_documents
+from tally.llm.quality import score_quality
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +21,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that another one, or an earlier line, already has."""
     return dedupe_lines(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents hold."""
+    return benchmark_matches(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document."""
+    return score_quality(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pieces of the training sequences that hold all documents."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), path)
