@@ -6,11 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tally.llm.archive import read_archives, write_archives
 from tally.llm.decontaminate import benchmark_matches
 from tally.llm.line_dedup import dedupe_lines
 from tally.llm.near_documents import near_duplicate_documents
 from tally.llm.packing import pack_documents
 from tally.llm.quality import score_quality
+from tally.session import new_run_dir
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,3 +39,10 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Pieces of the training sequences that hold all documents."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), path)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it comes back from the web archives that it was written to."""
+    folder = new_run_dir(spark, "archives")
+    directory = write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
+    return read_archives(directory, folder).drop("payload", "url")
