@@ -10,6 +10,7 @@ from tally.llm.archive import read_archives, write_archives
 from tally.llm.decontaminate import benchmark_matches
 from tally.llm.line_dedup import dedupe_lines
 from tally.llm.near_documents import near_duplicate_documents
+from tally.llm.neighbours import nearest_neighbours
 from tally.llm.packing import pack_documents
 from tally.llm.quality import score_quality
 from tally.session import new_run_dir
@@ -46,3 +47,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_dir(spark, "archives")
     directory = write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
     return read_archives(directory, folder).drop("payload", "url")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
