@@ -13,6 +13,7 @@ from tally.llm.near_documents import near_duplicate_documents
 from tally.llm.neighbours import nearest_neighbours
 from tally.llm.packing import pack_documents
 from tally.llm.quality import score_quality
+from tally.llm.repeats import remove_repeats
 from tally.session import new_run_dir
 
 
@@ -53,3 +54,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document keeps when passages that occur earlier are removed, and their checksum."""
+    return remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("kept")
