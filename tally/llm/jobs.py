@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tally.llm.archive import read_archives, write_archives
 from tally.llm.decontaminate import benchmark_matches
+from tally.llm.language_model import score_texts
 from tally.llm.line_dedup import dedupe_lines
 from tally.llm.near_documents import near_duplicate_documents
 from tally.llm.neighbours import nearest_neighbours
@@ -59,3 +60,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document keeps when passages that occur earlier are removed, and their checksum."""
     return remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("kept")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under word counts and under word pairs."""
+    return score_texts(spark.read.parquet(f"{data_dir}/documents.parquet"))
