@@ -10,6 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.llm.membership import without
+from tally.llm.storage import stored
+
 MATCHES = "doc_id long, item_id long, distance int, start int, end int"
 
 
@@ -133,5 +136,4 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; rows without ``doc_id`` stay."""
-    leaks = benchmark_matches(docs, benchmark).select(F.col("doc_id").alias("leaking")).distinct()
-    return docs.join(leaks, docs.doc_id == leaks.leaking, "left_anti")
+    return without(docs, stored(benchmark_matches(docs, benchmark).select("doc_id").distinct(), "leaking-documents"))

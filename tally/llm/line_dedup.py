@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tally.llm.buckets import bucket_links
 from tally.llm.components import connected_components
 from tally.llm.hashing import band_count, band_keys, character_grams, sequence_hash, split_words, text_blocks
+from tally.llm.membership import id_filter, maybe_in
 from tally.llm.similarity import similar_classes
 from tally.llm.storage import stored
 
@@ -87,8 +88,9 @@ def dedupe_lines(docs: DataFrame, gram: int = 8, similarity: float = 0.8, recall
                                    "n_grams": pa.array([len(s) for s in sets], pa.int64()),
                                    "grams": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-    groups = connected_components(bucket_links(texts.select("doc_id", "text").mapInArrow(keys, "id long, keys array<long>")))
-    found = texts.mapInArrow(line_texts, "line long, text string").join(groups, F.col("line") == F.col("id"))
+    groups = stored(connected_components(bucket_links(texts.mapInArrow(keys, "id long, keys array<long>"))), "line-groups")
+    suspects = texts.mapInArrow(line_texts, "line long, text string").where(maybe_in(F.col("line"), id_filter(groups.select("id"))))
+    found = suspects.join(groups, F.col("line") == F.col("id"))
     members = found.groupBy("id", "component").agg(F.min("text").alias("text"))
     sets = stored(members.mapInArrow(gram_sets, "id long, component long, n_grams long, grams binary"), "line-grams")
     classes = similar_classes(sets, similarity).select(F.col("id").alias("line"), "class")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tally.llm.buckets import bucket_links
 from tally.llm.components import connected_components
 from tally.llm.hashing import band_count, band_keys, mix, sequence_hash, split_words, text_blocks, word_grams
+from tally.llm.membership import id_filter, maybe_in
 from tally.llm.similarity import similar_classes
 from tally.llm.storage import stored
 
@@ -61,7 +62,7 @@ def near_duplicate_documents(docs: DataFrame, words: int = 5, similarity: float
     firsts = signed.where("n_grams > 0").groupBy(*same).agg(F.min("doc_id").alias("text_id"), F.count("*").alias("n_copies"))
     firsts = stored(firsts, "first-copies")
     different = signed.join(firsts.select(*same, F.col("text_id").alias("doc_id")), [*same, "doc_id"], "left_semi")
-    groups = connected_components(bucket_links(different.select(F.col("doc_id").alias("id"), "keys")))
+    groups = stored(connected_components(bucket_links(different.select(F.col("doc_id").alias("id"), "keys"))), "candidate-groups")
 
     def gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,7 +74,8 @@ def near_duplicate_documents(docs: DataFrame, words: int = 5, similarity: float
                                    "n_grams": pa.array([len(s) for s in sets], pa.int64()),
                                    "grams": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-    members = texts.join(groups, texts.doc_id == groups.id).select("id", "component", "text")
+    suspects = texts.where(maybe_in(F.col("doc_id"), id_filter(groups.select("id"))))
+    members = suspects.join(groups, suspects.doc_id == groups.id).select("id", "component", "text")
     sets = stored(members.mapInArrow(gram_sets, "id long, component long, n_grams long, grams binary"), "gram-sets")
     classes = similar_classes(sets, similarity)
     known = firsts.join(classes, firsts.text_id == classes.id, "left").select(

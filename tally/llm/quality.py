@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.hashing import split_words, text_blocks
+from tally.llm.membership import without
 from tally.llm.storage import stored
 
 _KINDS = {"upper": range(65, 91), "lower": range(97, 123), "digit": range(48, 58), "beyond": range(128, 256),
@@ -131,5 +132,4 @@ def score_quality(docs: DataFrame, labels: DataFrame, shrinkage: float = 0.05, f
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents predicted to be bad; rows without ``doc_id`` stay."""
-    bad = score_quality(docs, labels).where("predicted = 0").select(F.col("doc_id").alias("bad")).distinct()
-    return docs.join(bad, docs.doc_id == bad.bad, "left_anti")
+    return without(docs, stored(score_quality(docs, labels).where("predicted = 0 AND doc_id IS NOT NULL").select("doc_id").distinct(), "bad-documents"))
