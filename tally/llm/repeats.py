@@ -96,7 +96,10 @@ def remove_repeats(docs: DataFrame, span: int = 20) -> DataFrame:
         settled = table.filter(known)
         keys = np.concatenate([keys[order][several], unpack(settled.column("key"), np.uint64)])
         doc = np.concatenate([doc[order][several], unpack(settled.column("doc"), np.int64)])
-        return per_document(doc, keys, "keys")
+        return pa.Table.from_batches([_batch([(p, True, k, d) for p, k, d in by_part(doc % n_parts, n_parts, keys, doc)], KEYS)])
+
+    def gather_keys(table: pa.Table) -> pa.Table:
+        return per_document(unpack(table.column("doc"), np.int64), unpack(table.column("key"), np.uint64), "keys")
 
     def per_document(doc: np.ndarray, values: np.ndarray, name: str) -> pa.Table:
         order = np.argsort(doc, kind="stable")
@@ -116,7 +119,7 @@ def remove_repeats(docs: DataFrame, span: int = 20) -> DataFrame:
                 hit = np.zeros(len(starts), dtype=bool)
                 for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
                     if b > a:
-                        hit[a:b] = np.isin(keys[a:b], np.frombuffer(b"".join(wanted[block.first_row + i]), np.uint64))
+                        hit[a:b] = np.isin(keys[a:b], np.frombuffer(wanted[block.first_row + i], np.uint64))
                 starts, row = starts[hit], row[hit]
                 held.append((window_hashes(words.hashes, span)[starts], window_hashes(words.hashes, span, seed=1)[starts].astype(np.uint32),
                              ids[block.first_row + row], (starts - words.bounds[row]).astype(np.int32)))
@@ -148,7 +151,7 @@ def remove_repeats(docs: DataFrame, span: int = 20) -> DataFrame:
         rows = [(p, True, b"", b"", *x) for p, *x in by_part(doc % n_parts, n_parts, doc, start)]
         return pa.Table.from_batches([_batch(rows, WINDOWS)])
 
-    def gather(table: pa.Table) -> pa.Table:
+    def gather_windows(table: pa.Table) -> pa.Table:
         return per_document(unpack(table.column("doc"), np.int64), unpack(table.column("start"), np.int32), "starts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,10 +172,10 @@ def remove_repeats(docs: DataFrame, span: int = 20) -> DataFrame:
             types = [pa.int64()] * 3 + [pa.string()] * 2
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "n_words", "n_removed", "kept_sha256", "kept"])
 
-    keys = texts.mapInArrow(send_keys, KEYS).groupBy("part").applyInArrow(meet_keys, "id long, keys binary")
-    keys = keys.groupBy("id").agg(F.collect_list("keys").alias("keys"))
+    shared = texts.mapInArrow(send_keys, KEYS).groupBy("part").applyInArrow(meet_keys, KEYS)
+    keys = shared.groupBy("part").applyInArrow(gather_keys, "id long, keys binary")
     suspects = texts.join(keys, texts.doc_id == keys.id).select("id", "text", "keys")
     windows = suspects.mapInArrow(send_windows, WINDOWS).groupBy("part").applyInArrow(meet_windows, WINDOWS)
-    repeats = windows.groupBy("part").applyInArrow(gather, "id long, starts binary")
+    repeats = windows.groupBy("part").applyInArrow(gather_windows, "id long, starts binary")
     return (texts.join(repeats, texts.doc_id == repeats.id, "left").select("doc_id", "text", "starts")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"))
