@@ -47,7 +47,7 @@ def _unpack(table: pa.Table, kind: str) -> list[np.ndarray]:
 
 
 def _tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of each row and its end, and the row of each."""
+    """Hashes of the words of each row and its end, and the row of each; what comes before a row's first word is an end, too."""
     words = split_words(block, lower=True)
     ends = words.bounds[1:] + np.arange(len(words.bounds) - 1)
     tokens = np.empty(len(words.hashes) + len(ends), dtype=np.uint64)
@@ -153,32 +153,30 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
 
     def send(rare: bool) -> object:
         def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            unigrams = known.value
             for batch in batches:
                 ids, train = np.asarray(batch.column("doc_id")), np.asarray(batch.column("train").to_numpy(zero_copy_only=False), dtype=np.uint8)
-                held = []
-                for block in text_blocks(batch.column("text")):
-                    tokens, row = _tokens(block)
-                    rank = unigrams.rank(tokens)
-                    names = _short(tokens, rank)
-                    context = np.concatenate([_short(np.array([_END]), unigrams.rank(np.array([_END]))), names[:-1]])
-                    held.append((tokens, rank, names, context, row + block.first_row))
-                if not held:
-                    continue
-                tokens, rank, names, context, row = (np.concatenate(x) for x in zip(*held))
-                mine = (rank < 0) == rare
-                doc = ids[row]
-                if rare:
-                    rows = _pack("rare", tokens[mine] % np.uint64(n_parts), n_parts, tokens[mine], context[mine], doc[mine], train[row[mine]])
-                else:
-                    part, share = context_part(context.astype(np.int64)[mine], tokens[mine])
-                    chance = unigrams.chance(unigrams.counts[rank[mine]])
-                    rows = _pack("pairs", part, n_parts, context[mine], names[mine], np.log10(chance / share), doc[mine], train[row[mine]])
-                    base, moved = np.zeros((2, len(tokens)))
-                    base[mine], moved[mine] = np.log10(chance), np.log10(share)
-                    found = _sum_by(doc, np.ones(len(doc)), mine, base, moved)
-                    rows += _pack("sums", found[0] % n_parts, n_parts, *found)
-                yield from _table(rows).to_batches()
+                for block in text_blocks(batch.column("text"), 6 << 20):
+                    yield from _table(pack_tokens(block, ids, train)).to_batches()
+
+        def pack_tokens(block: Block, ids: np.ndarray, train: np.ndarray) -> list[tuple]:
+            unigrams = known.value
+            tokens, row = _tokens(block)
+            rank = unigrams.rank(tokens)
+            names = _short(tokens, rank)
+            context = np.concatenate([names[-1:], names[:-1]])
+            row += block.first_row
+            mine = (rank < 0) == rare
+            doc = ids[row]
+            if rare:
+                return _pack("rare", tokens[mine] % np.uint64(n_parts), n_parts, tokens[mine], context[mine], doc[mine], train[row[mine]])
+            part, share = context_part(context.astype(np.int64)[mine], tokens[mine])
+            chance = unigrams.chance(unigrams.counts[rank[mine]])
+            rows = _pack("pairs", part, n_parts, context[mine], names[mine], np.log10(chance / share), doc[mine], train[row[mine]])
+            base, moved = np.zeros((2, len(tokens)))
+            base[mine], moved[mine] = np.log10(chance), np.log10(share)
+            found = _sum_by(doc, np.ones(len(doc)), mine, base, moved)
+            return rows + _pack("sums", found[0] % n_parts, n_parts, *found)
+
         return tokens_of
 
     def meet_counts(table: pa.Table) -> pa.Table:
