@@ -20,10 +20,10 @@ class WordTokenizer:
     """Token ids of texts, as packed 32-bit numbers, from a tokenizer that never joins text across blanks.
 
     Most words of a text have been seen before, so their ids are kept and only new words are tokenised, many
-    in one call with a mark between them. The store of words is emptied when it holds ``most`` of them.
+    in one call with a mark, a token of its own, between them. The store of words is emptied when it holds ``most`` of them.
     """
 
-    MARK = "¤"
+    MARK = "×"
 
     def __init__(self, path: str, most: int = 400_000):
         from tokenizers import Tokenizer
@@ -32,7 +32,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {"": b""}
         self.most = most
-        self.mark = np.array(self.whole(self.MARK), dtype=np.uint32)
+        (self.mark,) = self.whole(self.MARK)
 
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -44,7 +44,7 @@ class WordTokenizer:
         for i in range(0, len(plain), 2000):
             some = plain[i:i + 2000]
             ids = np.array(self.whole(f" {self.MARK} ".join(some)), dtype=np.uint32)
-            marks = np.flatnonzero(ids == self.mark[0])
+            marks = np.flatnonzero(ids == self.mark)
             starts, ends = np.append(0, marks + 1) * 4, np.append(marks, len(ids)) * 4
             packed = ids.tobytes()
             self.known.update(zip(some, (packed[a:b] for a, b in zip(starts.tolist(), ends.tolist())), strict=True))
