@@ -223,6 +223,26 @@ def account_statement(ledger: DataFrame) -> DataFrame:
     return counted.select(*_statement_columns("line_no", line_no))
 
 
+def account_statement_by_month(ledger: DataFrame) -> DataFrame:
+    """Statement lines numbered within each account and month, newest first, with the balances around them.
+
+    Each line has the balance before its month, after itself and after its month. Rows without a time belong to no month.
+    """
+    dated = ledger.where(F.col("created_at").isNotNull()).withColumn("year_month", year_month(F.col("created_at")))
+    months = dated.groupBy("account_id", "year_month").agg(F.sum(signed_amount()).alias("_month"))
+    up_to = Window.partitionBy("account_id").orderBy("year_month")
+    closing = months.select("account_id", "year_month", "_month", F.sum("_month").over(up_to).alias("_closing"))
+    lines = running_sums(dated, ["account_id", "year_month"], _time_bucket(), _oldest_first(),
+                         {"_n": F.lit(1), "_run": signed_amount()}, with_key_totals=True)
+    opening = F.col("_closing") - F.col("_month")
+    money = "decimal(28,2)"
+    return lines.join(closing, ["account_id", "year_month"]).select(
+        "account_id", "year_month", (F.col("_n_key_total") - F.col("_n") + 1).cast("int").alias("line_no"), "id",
+        F.col("created_at").alias("date"), "type", "amount", F.coalesce("description", F.lit("")).alias("description"),
+        opening.cast(money).alias("opening_balance"), (opening + F.col("_run")).cast(money).alias("balance_after"),
+        F.col("_closing").cast(money).alias("closing_balance"))
+
+
 def for_account_name(accounts: DataFrame, ledger: DataFrame, name: str) -> DataFrame:
     """Statement of the lowest-id account carrying exactly ``name``; empty when none does."""
     target = (distinct_accounts(accounts).where(F.col("name") == F.lit(name))

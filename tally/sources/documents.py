@@ -9,7 +9,7 @@ each row, so checking a document needs no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.time import epoch_second, iso_utc_millis
@@ -48,6 +48,11 @@ def _entry_amount(e: Column) -> Column:
     return variant_number(F.try_variant_get(e, "$.valor", "variant"))
 
 
+def _is_positive(e: Column) -> Column:
+    """Whether the entry's value is a number above zero, before it is rounded to cents."""
+    return (_entry_amount(e) >= 0) & (F.try_variant_get(e, "$.valor", "double") > 0)
+
+
 def _entry_time(e: Column) -> Column:
     text = _text(F.try_variant_get(e, "$.data", "variant"))
     # Text to timestamp_ntz is a zone-free cast; an impossible date gives null.
@@ -74,18 +79,18 @@ def import_account_documents(docs: DataFrame) -> DataFrame:
     """
     parsed = _parsed(docs).where(_is_object(F.col("_v")))
     entries = F.try_variant_get(F.col("_v"), "$.historico", "array<variant>")
-    ids = F.transform(entries, lambda e: _text(F.try_variant_get(e, "$.id", "variant")))
     staged = parsed.select(
         "account", "file_name",
         variant_number(F.try_variant_get(F.col("_v"), "$.saldo", "variant")).alias("stated_balance"),
-        ids.alias("_ids"), F.posexplode_outer(entries).alias("pos", "_e"))
+        F.posexplode_outer(entries).alias("pos", "_e"))
     entry_id = _text(F.try_variant_get(F.col("_e"), "$.id", "variant"))
     with_fields = staged.select(
-        "account", "file_name", "stated_balance", "pos", "_ids",
+        "account", "file_name", "stated_balance", "pos",
         entry_id.alias("entry_id"), _entry_time(F.col("_e")).alias("created_at"),
         _entry_type(F.col("_e")).alias("type"), _entry_amount(F.col("_e")).alias("amount"),
         _text(F.try_variant_get(F.col("_e"), "$.descricao", "variant")).alias("description"))
-    repeated = F.coalesce(F.array_position(F.col("_ids"), F.col("entry_id")) - 1 < F.col("pos"), F.lit(False))
+    first = F.min("pos").over(Window.partitionBy("file_name", "entry_id"))
+    repeated = F.col("entry_id").isNotNull() & (first < F.col("pos"))
     status = (F.when(F.col("pos").isNull(), F.lit(None))
               .when(F.col("type").isNull(), "invalid_type")
               .when(F.coalesce(F.col("amount") <= 0, F.lit(True)), "invalid_amount")
@@ -102,7 +107,7 @@ def document_balance_check(docs: DataFrame) -> DataFrame:
     v = F.col("_v")
     entries = F.coalesce(F.try_variant_get(v, "$.historico", "array<variant>"), F.array().cast("array<variant>"))
     signed = F.transform(entries, lambda e: F.when(
-        _entry_amount(e) > 0,
+        _is_positive(e),
         F.when(_entry_type(e) == "deposit", _entry_amount(e))
          .when(_entry_type(e) == "withdrawal", -_entry_amount(e))))
     counted = F.filter(signed, lambda x: x.isNotNull())

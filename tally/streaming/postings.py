@@ -3,7 +3,9 @@
 The stream-time twin of ``tally.operators.posting.guard_withdrawals``: static
 rules come from a stream-static join with the accounts, opening balances from
 a static aggregate of the ledger, and each account's running balance is kept as
-``applyInPandasWithState`` state across micro-batches and restarts.
+``applyInPandasWithState`` state across micro-batches and restarts. Postings that
+fail a static rule change no balance and go around the state; a posting that
+arrives after later ones of its account were decided stops the stream.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tally.operators.posting import opening_balances, with_static_status
 from tally.schemas import POSTINGS
-from tally.streaming.common import file_stream, run_until_drained
+from tally.streaming.common import check_order, file_stream, read_stored, run_until_drained
 
 DECIDED_SCHEMA = ("seq long, account_id long, type string, amount decimal(18,2), status string, "
                   "balance_after decimal(28,2)")
@@ -29,7 +31,8 @@ def guard_group(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) ->
     """Decide one account's new postings in seq order on top of its saved balance."""
     rows = pd.concat(list(pdfs), ignore_index=True).sort_values("seq")
     if state.exists:
-        (balance,) = state.get
+        balance, last_seq = state.get
+        check_order(int(rows["seq"].iloc[0]), last_seq)
     else:
         opening = rows["_open"].iloc[0]
         balance = Decimal(0) if opening is None or pd.isna(opening) else Decimal(opening)
@@ -47,16 +50,18 @@ def guard_group(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) ->
                 status = "insufficient_funds"
         statuses.append(status)
         balances.append(after)
-    state.update((balance,))
+    state.update((balance, int(rows["seq"].iloc[-1])))
     yield rows.assign(status=statuses, balance_after=balances)[_COLUMNS]
 
 
 def guarded_stream(postings: DataFrame, accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     checked = with_static_status(postings, accounts)
     opening = opening_balances(ledger).select("account_id", F.col("opening_balance").alias("_open"))
-    joined = checked.join(opening, "account_id", "left")
-    return joined.groupBy("account_id").applyInPandasWithState(
-        guard_group, DECIDED_SCHEMA, "balance decimal(38,2)", "append", GroupStateTimeout.NoTimeout)
+    joined = checked.where(F.col("status") == "ok").join(opening, "account_id", "left")
+    decided = joined.groupBy("account_id").applyInPandasWithState(
+        guard_group, DECIDED_SCHEMA, "balance decimal(38,2), last_seq long", "append", GroupStateTimeout.NoTimeout)
+    refused = checked.where(F.col("status") != "ok").withColumn("balance_after", F.lit(None).cast("decimal(28,2)"))
+    return decided.unionByName(refused.select(*_COLUMNS))
 
 
 def stream_guard_withdrawals(spark: SparkSession, source: str, accounts: DataFrame, ledger: DataFrame,
@@ -65,4 +70,4 @@ def stream_guard_withdrawals(spark: SparkSession, source: str, accounts: DataFra
     decided = guarded_stream(file_stream(spark, source, POSTINGS), accounts, ledger)
     writer = decided.writeStream.format("parquet").option("path", f"{out}/decided").outputMode("append")
     run_until_drained(writer, f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/decided").select(*_COLUMNS)
+    return read_stored(spark, f"{out}/decided", DECIDED_SCHEMA).select(*_COLUMNS)

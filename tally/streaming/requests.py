@@ -3,9 +3,10 @@
 Each micro-batch is cleaned with the batch expressions, left-joined to the
 static opening store, and grouped by account into ``applyInPandasWithState``.
 The state of an account is its balance and whether it exists; it never
-expires. Inside a group, rows are applied in ``seq`` order, so as long as files
-arrive in ascending ``seq`` the result equals the batch settlement whatever the
-micro-batch boundaries.
+expires. Inside a group, rows are applied in ``seq`` order, so the result equals the
+batch settlement whatever the micro-batch boundaries. A row that arrives after
+later ones of its account were settled stops the stream. Requests that fail
+cleaning change no balance and go around the state.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tally.operators.requests import clean_requests, request_outcome_summary
 from tally.schemas import RAW_REQUESTS
-from tally.streaming.common import file_stream, run_until_drained, write_batch
+from tally.streaming.common import check_order, file_stream, read_stored, run_until_drained, write_batch
 
 SETTLED_SCHEMA = ("seq long, day date, account string, op string, amount decimal(18,2), status string, "
                   "balance_after decimal(28,2)")
-STATE_SCHEMA = "balance decimal(38,2), present boolean"
+STATE_SCHEMA = "balance decimal(38,2), present boolean, last_seq long"
+SUMMARY_SCHEMA = "day date, op string, status string, n_requests long, n_accounts long, amount_total decimal(28,2)"
 _COLUMNS = ["seq", "day", "account", "op", "amount", "status", "balance_after"]
 
 
@@ -32,7 +34,8 @@ def settle_group(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) ->
     """Apply one account's new requests in seq order on top of its saved state."""
     rows = pd.concat(list(pdfs), ignore_index=True).sort_values("seq")
     if state.exists:
-        balance, present = state.get
+        balance, present, last_seq = state.get
+        check_order(int(rows["seq"].iloc[0]), last_seq)
     else:
         opening = rows["_open"].iloc[0]
         present = opening is not None and not pd.isna(opening)
@@ -57,7 +60,7 @@ def settle_group(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) ->
                 status = "unknown_account"
         statuses.append(status)
         balances.append(after)
-    state.update((balance, present))
+    state.update((balance, present, int(rows["seq"].iloc[-1])))
     yield rows.assign(status=statuses, balance_after=balances)[_COLUMNS]
 
 
@@ -65,9 +68,11 @@ def settled_stream(raw: DataFrame, store: DataFrame) -> DataFrame:
     """Settled requests of a raw request stream, one row per request."""
     cleaned = clean_requests(raw).withColumn("day", F.to_date("ts"))
     opening = store.select("account", F.col("balance").alias("_open"))
-    joined = cleaned.join(opening, "account", "left")
-    return joined.groupBy("account").applyInPandasWithState(
+    joined = cleaned.where(F.col("status") == "ok").join(opening, "account", "left")
+    settled = joined.groupBy("account").applyInPandasWithState(
         settle_group, SETTLED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    refused = cleaned.where(F.col("status") != "ok").withColumn("balance_after", F.lit(None).cast("decimal(28,2)"))
+    return settled.unionByName(refused.select(*_COLUMNS))
 
 
 def stream_settle_requests(spark: SparkSession, source: str, store: DataFrame, out: str) -> DataFrame:
@@ -79,7 +84,7 @@ def stream_settle_requests(spark: SparkSession, source: str, store: DataFrame, o
     settled = settled_stream(file_stream(spark, source, RAW_REQUESTS), store)
     writer = settled.writeStream.format("parquet").option("path", f"{out}/settled").outputMode("append")
     run_until_drained(writer, f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/settled").select("seq", "account", "op", "amount", "status", "balance_after")
+    return read_stored(spark, f"{out}/settled", SETTLED_SCHEMA).select("seq", "account", "op", "amount", "status", "balance_after")
 
 
 def _refresh_outcomes(spark: SparkSession, out: str):
@@ -100,5 +105,5 @@ def stream_request_outcomes(spark: SparkSession, source: str, store: DataFrame,
     """Live daily counts by operation and outcome, recomputed per touched day as requests settle."""
     settled = settled_stream(file_stream(spark, source, RAW_REQUESTS), store)
     run_until_drained(settled.writeStream.foreachBatch(_refresh_outcomes(spark, out)), f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/summary").select(
+    return read_stored(spark, f"{out}/summary", SUMMARY_SCHEMA).select(
         "day", "op", "status", "n_requests", "n_accounts", "amount_total")

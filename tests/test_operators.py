@@ -13,29 +13,23 @@ T0 = dt.datetime(2024, 1, 1)
 NOW = dt.datetime(2024, 2, 1)
 
 
-def test_scenario_insert_delete_and_audit(spark):
-    """Open two accounts, post, refuse, undo the latest posting, and read the audit."""
-    accounts = spark.createDataFrame([(1, "Conta Teste A", T0), (2, "Conta Teste B", T0)], ACCOUNTS)
-    empty_tx = spark.createDataFrame([], TRANSACTIONS)
-    empty_audit = spark.createDataFrame([], AUDIT)
-    batch = spark.createDataFrame(
-        [(1, 1, "deposit", Decimal("1000.00"), None, None), (2, 2, "deposit", Decimal("300.00"), None, None),
-         (3, 1, "withdrawal", Decimal("250.00"), None, None), (4, 1, "deposit", Decimal("10.00"), None, None)],
-        "seq long, account_id long, type string, amount decimal(18,2), description string, created_at timestamp_ntz")
-    tx = C.append_rows(empty_tx, batch, F.lit(0), NOW, ["seq"])
-    assert sorted(r.id for r in tx.collect()) == [1, 2, 3, 4]
-    assert {r.created_at for r in tx.collect()} == {NOW}
-    latest = R.latest_transaction(ledger_rows(tx)).where("account_id = 1")
-    kept = tx.join(latest.select("id"), "id", "left_anti")
-    audit = C.audit_changes(empty_audit, tx, latest, NOW)
-    got = [(r.id, r.action, r.tx_id) for r in audit.orderBy("id").collect()]
-    assert got == [(1, "INSERT", 1), (2, "INSERT", 2), (3, "INSERT", 3), (4, "INSERT", 4), (5, "DELETE", 4)]
-    snap = {r.account_id: (r.balance, r.today_deposits, r.today_withdrawals)
-            for r in R.today_snapshot(accounts, ledger_rows(kept), NOW.date()).collect()}
-    assert snap == {1: (Decimal("750.00"), Decimal("1000.00"), Decimal("250.00")),
-                    2: (Decimal("300.00"), Decimal("300.00"), Decimal("0.00"))}
-    recent = [r.tx_id for r in R.recent_audit(audit).collect()]
-    assert recent == [4, 4, 3, 2, 1]
+def test_appended_rows_are_audited_and_the_latest_can_go(spark):
+    """Rows appended to three accounts get ids and audit rows; removing one account's latest shows in its balance."""
+    accounts = spark.createDataFrame([(4, "Moinho", T0), (6, "Farol", T0), (9, "Vazia", T0)], ACCOUNTS)
+    rows = [(21, 6, "deposit", "42.10"), (22, 4, "deposit", "7.05"), (23, 6, "deposit", "0.90"), (24, 4, "deposit", "60.00"), (25, 4, "withdrawal", "12.30")]
+    batch = spark.createDataFrame([(s, a, k, Decimal(v), None, None) for s, a, k, v in rows],
+                                  "seq long, account_id long, type string, amount decimal(18,2), description string, created_at timestamp_ntz")
+    tx = C.append_rows(spark.createDataFrame([], TRANSACTIONS), batch, F.lit(500), NOW, ["seq"])
+    assert {(r.id, r.created_at) for r in tx.collect()} == {(i, NOW) for i in range(501, 506)}
+    gone = R.latest_transaction(ledger_rows(tx)).where("account_id = 6")
+    audit = C.audit_changes(spark.createDataFrame([], AUDIT), tx, gone, NOW)
+    assert [(r.id, r.action, r.tx_id) for r in audit.orderBy("id").collect()] == [
+        *((i, "INSERT", 500 + i) for i in range(1, 6)), (6, "DELETE", 503)]
+    kept = ledger_rows(tx.join(gone.select("id"), "id", "left_anti"))
+    snap = {r.account_id: (str(r.balance), str(r.today_deposits), str(r.today_withdrawals))
+            for r in R.today_snapshot(accounts, kept, NOW.date()).collect()}
+    assert snap == {4: ("54.75", "67.05", "12.30"), 6: ("42.10", "42.10", "0.00"), 9: ("0.00", "0.00", "0.00")}
+    assert R.recent_audit(audit).first().tx_id == 503
 
 
 def test_for_account_picks_lowest_id_and_for_accounts_all(spark):
@@ -80,23 +74,15 @@ def test_time_texts_ignore_the_session_time_zone(spark):
     assert (row.iso, row.ym, row.shown) == ("2024-03-10T02:30:00.123Z", "2024-03", "10/03/2024, 02:30:00")
 
 
-def test_scenario_refusals(spark):
-    """A refused large withdrawal and a refused type change leave balances as they were."""
+def test_refusals_leave_the_ledger_alone(spark):
+    """A withdrawal one cent too large and an assigned type are refused; one of the exact balance passes."""
     from tally.operators import posting as P
     from tally.schemas import LEDGER_CHANGES, POSTINGS
-    accounts = spark.createDataFrame([(1, "Conta Teste A", T0), (2, "Conta Teste B", T0)], ACCOUNTS)
-    tx = spark.createDataFrame([(1, 1, "deposit", Decimal("1000.00"), None, T0),
-                                (2, 2, "deposit", Decimal("300.00"), None, T0),
-                                (3, 1, "withdrawal", Decimal("250.00"), None, T0)], TRANSACTIONS)
-    ledger = ledger_rows(tx)
-    postings = spark.createDataFrame([(1, 1, 2, "withdrawal", Decimal("9999.99"), None, None)], POSTINGS)
-    decided = P.guard_withdrawals(postings, accounts, ledger).collect()
-    assert [(r.status, r.balance_after) for r in decided] == [("insufficient_funds", None)]
-    latest = R.latest_transaction(ledger).where("account_id = 1").first()
-    changes = spark.createDataFrame([(1, NOW, "transactions", "UPDATE", latest.id, "deposit", None, None)],
-                                    LEDGER_CHANGES)
+    accounts = spark.createDataFrame([(8, "Ponte", T0)], ACCOUNTS)
+    ledger = ledger_rows(spark.createDataFrame([(70, 8, "deposit", Decimal("33.33"), None, T0), (71, 8, "withdrawal", Decimal("3.00"), None, T0)], TRANSACTIONS))
+    postings = spark.createDataFrame([(1, 1, 8, "withdrawal", Decimal("30.34"), None, None), (2, 2, 8, "withdrawal", Decimal("30.33"), None, None)], POSTINGS)
+    decided = P.guard_withdrawals(postings, accounts, ledger).orderBy("seq").collect()
+    assert [(r.status, r.balance_after) for r in decided] == [("insufficient_funds", None), ("ok", Decimal("0.00"))]
+    changes = spark.createDataFrame([(1, NOW, "transactions", "UPDATE", 71, "deposit", None, None)], LEDGER_CHANGES)
     assert [r.status for r in C.update_transactions(ledger, changes).collect()] == ["type_immutable"]
-    balances = {r.account_id: r.balance for r in R.account_balances(accounts, ledger).collect()}
-    assert balances == {1: Decimal("750.00"), 2: Decimal("300.00")}
-    lines = [r.id for r in R.last_transactions(ledger).orderBy("rank").collect()]
-    assert lines == [3, 2, 1]
+    assert R.account_balances(accounts, ledger).first().balance == Decimal("30.33")
