@@ -70,7 +70,7 @@ def bucket_links(keyed: DataFrame) -> DataFrame:
             keys = b.column("keys").combine_chunks() if isinstance(b.column("keys"), pa.ChunkedArray) else b.column("keys")
             counts = np.asarray(keys.value_lengths().fill_null(0))
             held.append((np.asarray(keys.flatten()).astype(np.int64).view(np.uint64), np.repeat(np.asarray(b.column("id")), counts)))
-            if sum(len(k) for k, _ in held) >= 2_000_000:
+            if sum(len(k) for k, _ in held) >= 1_000_000:
                 yield send(held)
                 held = []
         if held:

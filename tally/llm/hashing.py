@@ -7,7 +7,7 @@ operations per byte and no Python object each.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -63,20 +63,28 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what a task makes of a batch of texts stays small, too."""
+    for batch in batches:
+        for low in range(0, len(batch), rows):
+            yield batch.slice(low, rows)
+
+
 def text_blocks(column: pa.Array | pa.ChunkedArray, block_bytes: int = 1 << 20) -> Iterator[Block]:
-    """The rows of a string column in blocks of about ``block_bytes``; null reads as the empty text."""
+    """The rows of a string column in blocks of at most ``block_bytes``, or one row; null reads as the empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
-    _, raw_offsets, raw = column.buffers()
-    offsets = np.frombuffer(raw_offsets, dtype=np.int64)[column.offset:column.offset + len(column) + 1]
-    data = np.frombuffer(raw, dtype=np.uint8) if raw is not None else np.empty(0, np.uint8)
-    row = 0
-    while row < len(column):
-        last = int(np.searchsorted(offsets, offsets[row] + block_bytes, side="right")) - 1
-        last = min(max(last, row + 1), len(column))
-        yield Block(row, data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row])
-        row = last
+    for low in range(0, len(column), 2000):
+        some = column.slice(low, 2000).cast(pa.large_string()).fill_null("")
+        _, raw_offsets, raw = some.buffers()
+        offsets = np.frombuffer(raw_offsets, dtype=np.int64)[some.offset:some.offset + len(some) + 1]
+        data = np.frombuffer(raw, dtype=np.uint8) if raw is not None else np.empty(0, np.uint8)
+        row = 0
+        while row < len(some):
+            last = int(np.searchsorted(offsets, offsets[row] + block_bytes, side="right")) - 1
+            last = min(max(last, row + 1), len(some))
+            yield Block(low + row, data[offsets[row]:offsets[last]], offsets[row:last + 1] - offsets[row])
+            row = last
 
 
 def _prefix(data: np.ndarray, codes: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.buckets import bucket_links
 from tally.llm.components import connected_components
-from tally.llm.hashing import band_count, band_keys, character_grams, sequence_hash, split_words, text_blocks
+from tally.llm.hashing import band_count, band_keys, character_grams, sequence_hash, small_batches, split_words, text_blocks
 from tally.llm.membership import id_filter, maybe_in
 from tally.llm.similarity import similar_classes
 from tally.llm.storage import stored
@@ -53,7 +53,7 @@ def dedupe_lines(docs: DataFrame, gram: int = 8, similarity: float = 0.8, recall
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             lines, row, number = _lines(batch.column("text"))
             ids, filled = _line_ids(lines)
             yield pa.record_batch({"doc_id": np.asarray(batch.column("doc_id"))[row[filled]],
@@ -65,7 +65,7 @@ def dedupe_lines(docs: DataFrame, gram: int = 8, similarity: float = 0.8, recall
         return lines.take(pa.array(np.flatnonzero(filled)[index])), kept
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             lines, ids = once(_lines(batch.column("text"))[0])
             for block in text_blocks(lines, 1 << 18):
                 found = band_keys(*character_grams(block, gram), bands, rows).view(np.int64)
@@ -74,12 +74,12 @@ def dedupe_lines(docs: DataFrame, gram: int = 8, similarity: float = 0.8, recall
                     "keys": pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * bands), pa.array(found.reshape(-1)))})
 
     def line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             lines, ids = once(_lines(batch.column("text"))[0])
             yield pa.record_batch({"line": ids, "text": lines})
 
     def gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = []
             for block in text_blocks(batch.column("text")):
                 grams, bounds = character_grams(block, gram)
@@ -103,7 +103,7 @@ def dedupe_lines(docs: DataFrame, gram: int = 8, similarity: float = 0.8, recall
                .groupBy(F.col("doc_id").alias("line_doc")).agg(F.collect_set("line_no").alias("lines_out")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             out, n_removed = [], []
             for text, numbers in zip(batch.column("text").to_pylist(), batch.column("lines_out").to_pylist()):
                 n_removed.append(len(numbers or ()))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tally.llm.buckets import bucket_links
 from tally.llm.components import connected_components
-from tally.llm.hashing import band_count, band_keys, mix, sequence_hash, split_words, text_blocks, word_grams
+from tally.llm.hashing import band_count, band_keys, mix, sequence_hash, small_batches, split_words, text_blocks, word_grams
 from tally.llm.membership import id_filter, maybe_in
 from tally.llm.similarity import similar_classes
 from tally.llm.storage import stored
@@ -39,7 +39,7 @@ def near_duplicate_documents(docs: DataFrame, words: int = 5, similarity: float
     bands = band_count(similarity, rows, recall)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = np.asarray(batch.column("doc_id"))
             for block in text_blocks(batch.column("text")):
                 found = split_words(block, lower=True)
@@ -65,7 +65,7 @@ def near_duplicate_documents(docs: DataFrame, words: int = 5, similarity: float
     groups = stored(connected_components(bucket_links(different.select(F.col("doc_id").alias("id"), "keys"))), "candidate-groups")
 
     def gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = []
             for block in text_blocks(batch.column("text")):
                 grams, bounds = word_grams(split_words(block, lower=True), words)

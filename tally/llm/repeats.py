@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.buckets import by_part, unpack
-from tally.llm.hashing import Words, split_words, text_blocks, window_hashes
+from tally.llm.hashing import Words, small_batches, split_words, text_blocks, window_hashes
 from tally.llm.storage import parts_of
 
 KEYS = "part int, known boolean, key binary, doc binary"
@@ -155,7 +155,7 @@ def remove_repeats(docs: DataFrame, span: int = 20) -> DataFrame:
         return per_document(unpack(table.column("doc"), np.int64), unpack(table.column("start"), np.int32), "starts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, text, starts in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("starts").to_pylist()):
                 words = (text.as_py() or "").encode().split()
