@@ -122,7 +122,8 @@ def test_document_checks(spark, data_root, which):
         for e in entries:
             kind = DOC_TYPES.get(e.get("tipo")) if isinstance(e, dict) and isinstance(e.get("tipo"), str) else None
             value = money(e.get("valor")) if isinstance(e, dict) else None
-            if kind and value is not None and value > 0:
+            # The number itself must be positive; it may still round to 0.00.
+            if kind and value is not None and Decimal(e["valor"].text) > 0:
                 total += value if kind == "deposit" else -value
             else:
                 bad += 1
