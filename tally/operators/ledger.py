@@ -7,7 +7,7 @@ carries, with an account, a ledger type and a positive amount.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.money import LEDGER_TYPES
@@ -17,16 +17,13 @@ from tally.schemas import TX_COLUMNS
 def unique_key_rows(df: DataFrame, key: str = "id", columns: list[str] | None = None) -> DataFrame:
     """Distinct rows of ``df`` whose key no other distinct row carries.
 
-    One shuffle on the key: each group keeps the smallest and largest whole row
-    (partial aggregates, so exact copies collapse before the shuffle) and
-    survives when the two are equal, null-safely.
+    One shuffle on the key moves each row once. Exact copies then meet in one
+    task, as do the different rows of one key, so neither the hash distinct nor
+    the count per key shuffles again.
     """
-    cols = columns or df.columns
-    row = F.struct(*cols)
-    return (df.groupBy(key)
-              .agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-              .where(F.col("_lo").eqNullSafe(F.col("_hi")))
-              .select("_lo.*"))
+    rows = df.select(*(columns or df.columns)).repartition(F.col(key)).distinct()
+    n_rows = F.count(F.lit(1)).over(Window.partitionBy(key))
+    return rows.withColumn("_n_rows", n_rows).where(F.col("_n_rows") == 1).drop("_n_rows")
 
 
 def is_ledger_valid(prefix: str = "") -> Column:

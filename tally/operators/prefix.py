@@ -14,13 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_MIN_LONG = -(2**63)
-
-
-def null_first_bucket(bucket: Column) -> Column:
-    """A non-null long bucket where a null sorts before every real bucket."""
-    return F.coalesce(bucket.cast("long"), F.lit(_MIN_LONG))
-
 
 def _join_null_safe(rows: DataFrame, chunks: DataFrame, keys: list[str]) -> DataFrame:
     """Equi-join on ``keys`` where a null key matches a null key (a null account is a key too)."""

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from tally.functions.money import DEPOSIT, WITHDRAWAL, signed_amount, total, zero
 from tally.functions.time import epoch_second, hour_bucket, ntz_literal, utc_day, year_month
 from tally.operators.ledger import account_dim, distinct_accounts, ledger_rows_where
-from tally.operators.prefix import null_first_bucket, running_sums
+from tally.operators.prefix import running_sums
 
 _MICROS_PER_SECOND = 1_000_000
+_ID_BLOCK_BITS = 16
 
 
 def _dep() -> Column:
@@ -35,7 +36,8 @@ def _sum0(c: Column) -> Column:
 
 
 def _time_bucket() -> Column:
-    return null_first_bucket(hour_bucket(F.col("created_at")))
+    """The hour of a row; rows without a time come before all hours, in blocks of ids."""
+    return F.coalesce(hour_bucket(F.col("created_at")).cast("long"), F.shiftright("id", _ID_BLOCK_BITS) - F.lit(1 << 62))
 
 
 def _oldest_first() -> list[Column]:

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.functions.money import signed_amount
+from tally.functions.money import signed_amount, total, zero
 from tally.functions.time import ntz_literal, year_month
 from tally.operators import reports as R
-from tally.operators.ledger import distinct_accounts, ledger_rows
+from tally.operators.ledger import account_dim, distinct_accounts, is_ledger_valid, ledger_rows, unique_key_rows
 from tally.operators.quality import audit_status, transaction_status
 from tally.plans.statements import LEDGER_CTE
+from tally.schemas import TX_COLUMNS
 from tally.session import new_run_dir
 from tally.sources.tables import read_ledger, write_table, write_transactions
 
-# Account buckets of a stored balances table; a refresh rewrites only the
-# buckets holding accounts its increment touches.
-BALANCE_BUCKETS = 64
+# Tables of the stored balances, one folder for each increment.
+ENTRIES = "id long, account_id long, value decimal(18,2), row_digest string, increment string"
+CHANGES = "account_id long, change decimal(28,2), increment string"
 
 
 def checked_transactions(tx: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -92,74 +93,53 @@ def end_of_day_close(spark: SparkSession, data_dir: str, today: dt.date = dt.dat
     return stored.select("account_id", "account_name", "balance", "today_deposits", "today_withdrawals")
 
 
-def _bucket(c: Column) -> Column:
-    return F.pmod(F.xxhash64(c), F.lit(BALANCE_BUCKETS)).cast("int")
+def _entries(tx: DataFrame) -> DataFrame:
+    """What the stored balances remember of each distinct row: id, account, value (null unless valid) and a digest of the row."""
+    row = F.struct(*[F.col(c).cast("string").alias(c) for c in TX_COLUMNS])
+    return tx.select("id", "account_id", F.when(is_ledger_valid(), signed_amount()).alias("value"),
+                     F.sha2(F.to_json(row), 256).alias("row_digest")).distinct()
 
 
-def build_balances_table(accounts: DataFrame, tx: DataFrame, cutoff: dt.datetime, path: str) -> None:
-    """Store balances over rows posted before ``cutoff`` (or undated), bucketed by account."""
-    before = tx.where(F.col("created_at").isNull() | (F.col("created_at") < ntz_literal(cutoff)))
-    table = R.account_balances(accounts, ledger_rows(before)).select(
-        "account_id", "account_name", "balance", F.lit(None).cast("timestamp_ntz").alias("refreshed_through"),
-        _bucket(F.col("account_id")).alias("bucket"))
-    table.write.mode("overwrite").partitionBy("bucket").parquet(path)
+def _counted(entries: DataFrame, sign: int) -> DataFrame:
+    """Account and value of the entries that count: valid, under an id that no different row has."""
+    rows = unique_key_rows(entries, "id", ["id", "account_id", "value", "row_digest"]).where("value IS NOT NULL")
+    return rows.select("account_id", (F.col("value") * F.lit(sign)).alias("value"))
 
 
-def balance_increment(tx: DataFrame, cutoff: dt.datetime) -> DataFrame:
-    """Change per account from rows posted at or after ``cutoff``.
+def merge_balances(tx: DataFrame, path: str, increment: str) -> None:
+    """Merge the rows of one increment into the balances stored under ``path``.
 
-    Ledger rows need an id no other distinct row carries. An id with rows on
-    both sides of the cutoff was counted by the stored table but counts in
-    neither, so its earlier row is taken back out here.
+    Increments are named in rising order. Each adds two small tables: its rows' entries, and the change of every account that they
+    touch; nothing stored before is rewritten. Rows merged earlier add nothing, and a late row counts whatever its time. A row that
+    conflicts with an earlier one of the same id takes that one back out. Running an increment again replaces its own two tables.
     """
-    at = ntz_literal(cutoff)
-    after = tx.where(F.col("created_at") >= at)
-    before = tx.where(F.col("created_at").isNull() | (F.col("created_at") < at))
-    new_ids = after.select("id").distinct()
-    added = ledger_rows(after).join(before.select("id").distinct(), "id", "left_anti")
-    # Earlier rows sharing an id with the increment: those the stored table counted.
-    counted_before = ledger_rows(before.join(new_ids, "id", "left_semi"))
-    delta = (added.select("account_id", signed_amount().alias("_d"))
-             .unionByName(counted_before.select("account_id", (-signed_amount()).alias("_d"))))
-    return delta.groupBy("account_id").agg(F.sum("_d").alias("delta"))
-
-
-def merge_balances(spark: SparkSession, accounts: DataFrame, tx: DataFrame, cutoff: dt.datetime, path: str,
-                   staging: str) -> None:
-    """Upsert the increment into the stored table, rewriting only touched buckets.
-
-    Rows remember the cutoff they were refreshed through, so merging the same
-    increment again changes nothing. New bucket contents are written to
-    ``staging`` first and then swapped in with dynamic partition overwrite.
-    """
-    known = accounts.select(F.col("id").alias("account_id")).distinct()
-    delta = balance_increment(tx, cutoff).join(known, "account_id", "left_semi")
-    at = ntz_literal(cutoff)
-    # At most BALANCE_BUCKETS values: a static partition filter on the stored table.
-    touched = [r.bucket for r in delta.select(_bucket(F.col("account_id")).alias("bucket")).distinct().collect()]
-    if not touched:
-        return
-    current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-    fresh = F.col("refreshed_through").isNull() | (F.col("refreshed_through") < at)
-    merged = current.join(delta, "account_id", "left").select(
-        "account_id", "account_name",
-        F.when(F.col("delta").isNotNull() & fresh, (F.col("balance") + F.col("delta")).cast("decimal(28,2)"))
-         .otherwise(F.col("balance")).alias("balance"),
-        F.when(F.col("delta").isNotNull() & fresh, at).otherwise(F.col("refreshed_through")).alias("refreshed_through"),
-        "bucket")
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+    spark = tx.sparkSession
+    _entries(tx).write.mode("overwrite").parquet(f"{path}/entries/increment={increment}")
+    stored = spark.read.schema(ENTRIES).parquet(f"{path}/entries")
+    ids = stored.where(F.col("increment") == increment).select("id").distinct()
+    touched = stored.where(F.col("increment") <= increment).join(ids, "id", "left_semi")
+    earlier = touched.where(F.col("increment") < increment)
+    changes = _counted(touched, 1).unionByName(_counted(earlier, -1)).groupBy("account_id").agg(total(F.sum("value")).alias("change"))
+    changes.where("change != 0").write.mode("overwrite").parquet(f"{path}/changes/increment={increment}")
+
+
+def stored_balances(accounts: DataFrame, path: str) -> DataFrame:
+    """Balance of every account by the increments merged so far; 0 for accounts that none has touched."""
+    changes = accounts.sparkSession.read.schema(CHANGES).parquet(f"{path}/changes")
+    sums = changes.groupBy("account_id").agg(F.sum("change").alias("balance"))
+    return account_dim(accounts).join(sums, "account_id", "left").select(
+        "account_id", "account_name", F.coalesce("balance", zero()).cast("decimal(28,2)").alias("balance"))
 
 
 def refresh_balances_incremental(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2024, 7, 1),
                                  out_dir: str | None = None) -> DataFrame:
     """Store balances up to ``cutoff``, merge the rows from ``cutoff`` on, return the refreshed table."""
     accounts, tx, _ = read_ledger(spark, data_dir)
-    out = out_dir or new_run_dir(spark, "refresh_balances_incremental")
-    build_balances_table(accounts, tx, cutoff, f"{out}/balances")
-    merge_balances(spark, accounts, tx, cutoff, f"{out}/balances", f"{out}/staging-1")
-    return spark.read.parquet(f"{out}/balances").select("account_id", "account_name", "balance")
+    path = f"{out_dir or new_run_dir(spark, 'refresh_balances_incremental')}/balances"
+    is_new = F.coalesce(F.col("created_at") >= ntz_literal(cutoff), F.lit(False))
+    merge_balances(tx.where(~is_new), path, "000000")
+    merge_balances(tx.where(is_new), path, "000001")
+    return stored_balances(accounts, path)
 
 
 REFRESH_BALANCES_INCREMENTAL_SQL = LEDGER_CTE + """

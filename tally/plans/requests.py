@@ -64,13 +64,18 @@ def closing_store(opening: DataFrame, settled: DataFrame) -> DataFrame:
 
 
 def settle_request_log(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       n_shards: int = 16) -> DataFrame:
-    """Settle the request log, write settled rows, history and the closing store; return settled rows."""
+                       accounts_per_shard: int = 100_000) -> DataFrame:
+    """Settle the request log, write settled rows, history and the closing store; return settled rows.
+
+    The store gets one shard for every ``accounts_per_shard`` accounts, so each JSON text stays of one size.
+    """
     out = out_dir or new_run_dir(spark, "settle_request_log")
     settled_requests(spark, data_dir).write.mode("overwrite").parquet(f"{out}/settled")
     settled = spark.read.parquet(f"{out}/settled")
     Q.operation_history(settled).write.mode("overwrite").parquet(f"{out}/history")
-    closing = closing_store(_store(spark, data_dir), settled)
+    closing_store(_store(spark, data_dir), settled).write.mode("overwrite").parquet(f"{out}/closing")
+    closing = spark.read.parquet(f"{out}/closing")
+    n_shards = closing.count() // accounts_per_shard + 1
     B.write_balance_maps(B.encode_balance_maps(closing, n_shards), f"{out}/balance_maps")
     return settled.select("seq", "account", "op", "amount", "status", "balance_after")
 

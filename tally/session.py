@@ -35,13 +35,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpo
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, read from the session.
 
-    ``spark.checkpoint.dir`` when set; otherwise a folder under the SQL
-    warehouse (shared storage on a cluster), which then also becomes the
+    ``spark.checkpoint.dir`` when set. Only a local session may do without: it
+    uses a folder under the SQL warehouse, which then also becomes the
     checkpoint folder so ``DataFrame.checkpoint`` works.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tally-work"
         sc.setCheckpointDir(path)
     return path.rstrip("/")
@@ -52,8 +54,7 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/tally-runs/{label}/{uuid.uuid4().hex}"
 
 
-def tune_for_input(spark: SparkSession, input_bytes: int, target_partition_bytes: int = 256 << 20,
-                   max_partitions: int = 200_000) -> int:
+def tune_for_input(spark: SparkSession, input_bytes: int, target_partition_bytes: int = 256 << 20) -> int:
     """Size shuffles and scans for an input of ``input_bytes`` and return the shuffle partition count.
 
     Shuffle partitions start at about one per ``target_partition_bytes`` of
@@ -63,8 +64,7 @@ def tune_for_input(spark: SparkSession, input_bytes: int, target_partition_bytes
     with a hot key split it themselves (see ``tally.operators.prefix`` and
     ``tally.operators.scan``).
     """
-    partitions = max(spark.sparkContext.defaultParallelism,
-                     min(max_partitions, -(-input_bytes // target_partition_bytes)))
+    partitions = max(spark.sparkContext.defaultParallelism, -(-input_bytes // target_partition_bytes))
     conf = {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),

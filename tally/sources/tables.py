@@ -31,9 +31,9 @@ def write_transactions(tx: DataFrame, path: str) -> None:
     statistics skip other accounts). Overwrite makes a rerun replace its output.
     """
     out = tx if "year_month" in tx.columns else tx.withColumn("year_month", year_month(F.col("created_at")))
-    # Range partitioning on (month, account) splits a big month over many tasks
-    # and keeps each output file to a narrow account range.
-    (out.repartitionByRange("year_month", "account_id")
+    # Range partitioning splits a big month over many tasks and keeps each output
+    # file to a narrow account range; time and id split a busy account's month, too.
+    (out.repartitionByRange("year_month", "account_id", "created_at", "id")
         .sortWithinPartitions("year_month", "account_id", "created_at", "id")
         .write.mode("overwrite")
         .partitionBy("year_month")

@@ -2,7 +2,9 @@
 
 import pytest
 
+from tally.operators.ledger import ledger_rows
 from tally.plans import quality, reports
+from tally.sources.tables import read_table
 
 PYTHON_NODES = ("MapInPandas", "ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas")
 
@@ -27,6 +29,12 @@ def test_snapshot_scans_the_ledger_once(spark, small_dir):
     assert plan.count("account_transactions.parquet") == 1
 
 
+def test_ledger_rows_shuffle_once_unsorted(spark, small_dir):
+    plan = plan_of(ledger_rows(read_table(spark, small_dir, "account_transactions")))
+    assert plan.count("Exchange ") == 1
+    assert "Sort" not in plan[plan.index("Exchange "):]
+
+
 def test_day_report_pushes_its_time_range_to_the_scan(spark, small_dir):
     plan = plan_of(reports.transactions_on_day(spark, small_dir))
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at" in plan
@@ -48,7 +56,7 @@ def test_tuning_scales_partitions_with_input(spark):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
     before = {k: spark.conf.get(k) for k in keys}
     try:
-        assert tune_for_input(spark, 100 * (1 << 40)) == 200_000
+        assert tune_for_input(spark, 100 * (1 << 40)) == 100 * (1 << 12)
         assert tune_for_input(spark, 1 << 20) == spark.sparkContext.defaultParallelism
     finally:
         for k, v in before.items():
