@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.llm.storage import open_store, stored
@@ -79,11 +79,14 @@ def write_archives(pages: DataFrame, folder: str, shortest_shared: int = 100, bl
     payload = F.coalesce(F.col("html").cast("string"), F.lit(""))
     rows = (pages.where("page_id IS NOT NULL").select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("html"))
             .withColumn("digest", F.sha2(F.col("html").cast("binary"), 256)).withColumn("key", capture_key(F.col("url"))))
-    shared = (rows.where(F.octet_length("html") >= shortest_shared).groupBy("digest")
-              .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    laid_out = (rows.join(shared, "digest", "left").withColumn("refers_to", F.when(F.col("first") != F.col("page_id"), F.col("first")))
-                .repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
-                .select("key", "page_id", "url", "html", "digest", "refers_to"))
+    identity = ["key", "page_id", "digest"]
+    long_ones = rows.where(F.octet_length("html") >= shortest_shared).select(*identity)
+    shared = long_ones.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
+    revisits = long_ones.join(shared, "digest").where("page_id != refers_to").distinct()
+    # Payloads move once, to their place in the archives; what they refer to travels there as short rows of its own.
+    laid_out = (rows.unionByName(revisits, allowMissingColumns=True).repartitionByRange(*identity)
+                .withColumn("refers_to", F.max("refers_to").over(Window.partitionBy(*identity))).where("html IS NOT NULL")
+                .sortWithinPartitions(*identity).select("key", "page_id", "url", "html", "digest", "refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(folder)
