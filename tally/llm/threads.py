@@ -50,14 +50,13 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     state = stored(read.select("conv_id", "turn").where("conv_id IS NOT NULL AND turn IS NOT NULL").distinct()
                    .join(links, ["conv_id", "turn"], "left")
                    .select("conv_id", "turn", "reply_to", F.coalesce("reply_to", "turn").alias("thread"),
-                           F.when(F.col("reply_to").isNull(), 0).otherwise(1).cast("long").alias("depth")), "threads")
-    reach = None
-    while reach != (now := state.agg(F.sum("depth")).first()[0]):
-        reach = now
-        above = state.where("depth > 0").select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"), F.col("depth").alias("more"))
-        state = stored(state.join(above, ["conv_id", "thread"], "left").select(
-            "conv_id", "turn", "reply_to", F.coalesce("higher", "thread").alias("thread"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "threads")
+                           F.col("reply_to").isNotNull().cast("long").alias("depth"), F.col("reply_to").isNull().alias("settled")), "threads")
+    # Each round doubles how far back a message looks; those that have found the start of their thread take no further part.
+    while not state.where("NOT settled").isEmpty():
+        above = state.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"), F.col("depth").alias("more"), F.col("settled").alias("found"))
+        moved = state.where("NOT settled").join(above, ["conv_id", "thread"]).select(
+            "conv_id", "turn", "reply_to", F.col("higher").alias("thread"), F.col("depth") + F.col("more"), F.col("found"))
+        state = stored(state.where("settled").union(moved), "threads")
     return (read.join(state, ["conv_id", "turn"], "left")
             .select("conv_id", "turn", "role", "text", "n_levels", "reply_to", "thread", "depth")
             .orderBy("conv_id", "thread", "depth", "turn"))

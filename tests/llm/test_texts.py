@@ -108,6 +108,13 @@ def test_quotations_link_replies(spark):
     assert found[1, 5] == ("Again", 4, 4, 1) and found[2, 1] == ("", None, 1, 0) and found[None, None][0] == "x"
 
 
+def test_long_chains_of_quotations_reach_their_start(spark):
+    """Made-up messages, each quoting the one before it."""
+    rows = [(1, i, "a", f"message {i}" + (f"\n> message {i - 1}" if i else "")) for i in range(21)]
+    found = link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert [(r.turn, r.thread, r.depth) for r in found] == [(i, 0, i) for i in range(21)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>é" + "long " * 40
     rows = [(3, "http://b.example.org/x?q#f", page), (1, "https://a.example.org/", page), (2, None, None), (5, "http://b.example.org/x?q", "short"), (6, "http://z.org", "short"), (None, "http://q.org", "x")]
