@@ -8,6 +8,7 @@ operations per byte and no Python object each.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -170,12 +171,19 @@ def band_count(threshold: float, rows: int, recall: float) -> int:
     return int(np.ceil(np.log(1 - recall) / np.log(1 - threshold ** rows)))
 
 
+@cache
+def _slot_orders(size: int) -> np.ndarray:
+    """For each slot (column) all slots in a random order, the same in every task."""
+    return np.random.default_rng(6).permuted(np.tile(np.arange(size)[:, None], size), axis=0)
+
+
 def band_keys(grams: np.ndarray, bounds: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """MinHash band keys, one line of ``bands`` keys for each row that has grams.
 
-    One pass deals every gram to one of ``bands * rows`` slots and keeps each slot's minimum. An empty
-    slot takes the value of the next filled one, marked by the distance. Equal slots then happen with
-    a chance equal to the Jaccard similarity, as with one permutation for each slot, at a fraction of the work.
+    One pass deals every gram to one of ``bands * rows`` slots and keeps each slot's minimum. An empty slot takes the
+    value of the first filled one in an order of its own, so that the few grams of a short row serve about equally many
+    slots each, in no pattern. Equal slots then happen with a chance equal to the Jaccard similarity, as with one
+    permutation for each slot, at a fraction of the work.
     """
     size = bands * rows
     counts = np.diff(bounds)
@@ -185,13 +193,21 @@ def band_keys(grams: np.ndarray, bounds: np.ndarray, bands: int, rows: int) -> n
     minima = np.full(len(full) * size, np.iinfo(np.uint32).max, dtype=np.uint32)
     np.minimum.at(minima, line * size + ((spread >> np.uint64(33)) % np.uint64(size)).astype(np.int64),
                   spread.astype(np.uint32) >> np.uint32(1))
-    minima = minima.reshape(len(full), size)
-    slots = np.arange(size, dtype=np.int32)
-    filled = np.where(minima < np.iinfo(np.uint32).max, slots, np.int32(2 * size))
-    twice = np.concatenate([filled, filled + np.int32(size)], axis=1)
-    following = np.minimum.accumulate(twice[:, ::-1], axis=1)[:, ::-1][:, :size]
-    values = np.take_along_axis(minima, following % size, axis=1).astype(np.uint64)
-    values += (following - slots).astype(np.uint64) << np.uint64(32)
+    filled = minima < np.iinfo(np.uint32).max
+    source = np.tile(np.arange(size), len(full))
+    asked = _slot_orders(size)
+    empty = np.flatnonzero(~filled)
+    for step in range(size):
+        if not len(empty):
+            break
+        slot = empty % size
+        other = asked[step, slot]
+        found = filled[empty - slot + other]
+        source[empty[found]] = other[found]
+        empty = empty[~found]
+    source = source.reshape(len(full), size)
+    values = np.take_along_axis(minima.reshape(len(full), size), source, axis=1).astype(np.uint64)
+    values += source.astype(np.uint64) << np.uint64(32)
     dealt = np.random.default_rng(5).permutation(size)
     keys = np.zeros((len(full), bands), dtype=np.uint64)
     factors = mix(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)

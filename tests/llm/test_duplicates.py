@@ -2,9 +2,11 @@
 
 import hashlib
 
+import numpy as np
 import pytest
 
 from tally.llm.components import connected_components
+from tally.llm.hashing import band_count, band_keys
 from tally.llm.line_dedup import dedupe_lines
 from tally.llm.near_documents import near_duplicate_documents
 from tally.llm.repeats import remove_repeats
@@ -59,6 +61,19 @@ def test_lines_keep_their_first_copy(docs, texts):
     assert rows[0].component == 7.5 and rows[0].id == "x"
 
 
+@pytest.mark.parametrize("n_grams", [9, 18, 45, 180, 900])
+def test_recall_of_bands_holds_for_every_length(n_grams):
+    """Pairs of sets that share eight of ten values, in as many bands as a recall of 0.995 takes."""
+    rng = np.random.default_rng(n_grams)
+    shared, own = n_grams * 8 // 9, n_grams // 9
+    sets = []
+    for _ in range(1000):
+        values = rng.integers(0, 1 << 63, shared + 2 * own, dtype=np.uint64)
+        sets += [values[:n_grams], np.concatenate([values[:shared], values[n_grams:]])]
+    keys = band_keys(np.concatenate(sets), np.arange(2001) * n_grams, band_count(0.8, 8, 0.995), 8)
+    assert (keys[::2] == keys[1::2]).any(axis=1).mean() >= 0.985
+
+
 def test_repeats_match_a_scan_in_order(docs, texts):
     found, seen = {r.doc_id: r for r in remove_repeats(docs).collect()}, set()
     for i, text in sorted(texts.items()):
