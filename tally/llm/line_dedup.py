@@ -36,15 +36,16 @@ def _line_ids(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(ids), np.concatenate(filled)
 
 
-def dedupe_lines(docs: DataFrame, gram: int = 8, similarity: float = 0.8, recall: float = 0.99, rows: int = 5) -> DataFrame:
+def dedupe_lines(docs: DataFrame, gram: int = 5, similarity: float = 0.8, recall: float = 0.99, rows: int = 7) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``n_removed``, the number of lines taken from each row.
 
     ``docs`` has ``doc_id`` (long) and ``text``; a column ``n_chars`` is kept in step with the text and all others are
     passed on. Lines end at a newline. Two lines are alike when they have the same words (A-Z read as a-z), or when
     the Jaccard similarity of their sets of ``gram``-byte runs is at least ``similarity``; lines connected by such
-    pairs form a component, of which the occurrence with the smallest ``doc_id``, then line number, stays. The
-    longer the run, the rarer two unrelated lines of one language share a bucket. ``recall`` is the wanted
-    chance to find a pair that is just similar enough.
+    pairs form a component, of which the occurrence with the smallest ``doc_id``, then line number, stays. A changed
+    letter breaks ``gram`` runs, so short runs let lines from about 50 bytes on differ by one typo. ``recall`` is the
+    wanted chance to find a pair that is just similar enough; the more ``rows`` a bucket key has, the rarer two unrelated
+    lines of one language share one.
 
     Lines without words always stay. A document may lose all its lines; its row stays, with an empty text. Rows
     without ``doc_id`` or text are passed on unchanged; rows that repeat an id lose the same line numbers.

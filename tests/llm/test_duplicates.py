@@ -1,6 +1,7 @@
 """Near-duplicate documents, lines and passages against brute force."""
 
 import hashlib
+import random
 
 import numpy as np
 import pytest
@@ -61,6 +62,15 @@ def test_lines_keep_their_first_copy(docs, texts):
     assert rows[0].component == 7.5 and rows[0].id == "x"
 
 
+def test_a_short_line_with_one_typo_is_a_copy(spark):
+    """Made-up lines of 60 letters, each followed by a copy with one wrong letter."""
+    rng = random.Random(8)
+    lines = ["".join(rng.choice("abcdefgh ijklmnop") for _ in range(60)).replace("  ", "qr") for _ in range(100)]
+    rows = [(i, line) for i, line in enumerate(lines)] + [(100 + i, line[:30] + "Z" + line[31:]) for i, line in enumerate(lines)]
+    found = {r.doc_id: r.n_removed for r in dedupe_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(found[i] for i in range(100)) == 0 and sum(found[i] for i in range(100, 200)) >= 97
+
+
 @pytest.mark.parametrize("n_grams", [9, 18, 45, 180, 900])
 def test_recall_of_bands_holds_for_every_length(n_grams):
     """Pairs of sets that share eight of ten values, in as many bands as a recall of 0.995 takes."""
