@@ -24,9 +24,9 @@ def plain(text: str | None) -> str:
 class Item:
     """One benchmark item, ready to be searched for with at most ``budget`` edits."""
 
-    def __init__(self, item_id: int, text: str, error_rate: float, shortest_piece: int):
+    def __init__(self, item_id: int, text: str, error_rate: float):
         self.item_id, self.text = item_id, text
-        self.budget = max(0, min(int(error_rate * len(text)), len(text) // shortest_piece - 1))
+        self.budget = min(int(error_rate * len(text) + 1e-9), len(text) - 1)
         self.last = 1 << (len(text) - 1)
         self.rows: dict[str, int] = {}
         for i, c in enumerate(text):
@@ -34,11 +34,46 @@ class Item:
 
     def pieces(self) -> Iterator[tuple[str, int]]:
         """``budget + 1`` pieces and their offsets: that many edits leave at least one piece whole."""
-        n = self.budget + 1
-        cuts = [len(self.text) * i // n for i in range(n + 1)]
-        for a, b in zip(cuts, cuts[1:]):
+        for i in range(self.budget + 1):
+            a, b = self.cut(i), self.cut(i + 1)
             yield self.text[a:b], a
 
+    def cut(self, piece: int) -> int:
+        """Offset of a piece."""
+        return len(self.text) * piece // (self.budget + 1)
+
+    def around(self, offset: int) -> list[tuple[int, int, int]]:
+        """Ever longer parts of the item around the piece at ``offset``: start, end and the edits that each may have.
+
+        A part of ``n`` pieces may have ``n - 1`` edits. Where it has no more, the same holds for one of its halves, and
+        so on down to a whole piece: if the item is there, all parts around one of its whole pieces are.
+        """
+        low, high, parts = 0, self.budget + 1, []
+        while high - low > 1:
+            parts.append((self.cut(low), self.cut(high), high - low - 1))
+            middle = (low + high) // 2
+            low, high = (low, middle) if offset < self.cut(middle) else (middle, high)
+        return parts[:0:-1]
+
+    def has_part(self, text: str, start: int, end: int, budget: int) -> bool:
+        """Whether at most ``budget`` edits turn ``start:end`` of the item into a part of ``text``."""
+        ones, last, rows = (1 << end - start) - 1, 1 << end - start - 1, self.rows
+        up, down, score = ones, 0, end - start
+        for c in text:
+            same = rows.get(c, 0) >> start & ones | down
+            diagonal = (((same & up) + up) ^ up) | same
+            right_up, right_down = (down | ~(diagonal | up)) & ones, up & diagonal
+            if right_up & last:
+                score += 1
+            elif right_down & last:
+                score -= 1
+                if score <= budget:
+                    return True
+            right_up = (right_up << 1) & ones
+            up = ((right_down << 1) | ~(diagonal | right_up)) & ones
+            down = right_up & diagonal
+        return False
+
     def distance(self, text: str) -> tuple[int, int]:
         """Smallest edit distance between the item and any part of ``text``, and where the first such part ends.
 
@@ -73,10 +108,12 @@ def find_items(text: str, automaton: ahocorasick.Automaton, items: list[Item]) -
             start = end + 1 - length - offset
             if found.get(number, (1,))[0] == 0 or abs(tried.get(number, -1 << 60) - start) == 0:
                 continue
-            tried[number] = start
             if start >= 0 and text.startswith(item.text, start):
                 found[number] = (0, start, start + len(item.text))
                 continue
+            if not all(item.has_part(text[max(0, start + a - n):start + b + n], a, b, n) for a, b, n in item.around(offset)):
+                continue
+            tried[number] = start
             low = max(0, start - item.budget)
             distance, stop = item.distance(text[low:start + len(item.text) + item.budget])
             if distance <= item.budget and distance < found.get(number, (1 << 30,))[0]:
@@ -85,14 +122,13 @@ def find_items(text: str, automaton: ahocorasick.Automaton, items: list[Item]) -
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1, shortest_item: int = 30,
-                      shortest_piece: int = 12, pass_bytes: int = 8 << 20) -> DataFrame:
+                      pass_bytes: int = 8 << 20) -> DataFrame:
     """One row for each document and benchmark item that it holds: ``doc_id``, ``item_id``, ``distance``, ``start``, ``end``.
 
     Both texts are compared in lower case with single blanks; ``start`` and ``end`` count characters of that
     form. An item is held where an edit distance of at most ``error_rate`` of its length turns it into a part of
     the document. It is cut into one piece more than that budget, so one piece must be there unchanged;
-    exact piece hits are then verified. Pieces keep ``shortest_piece`` characters, which lowers the budget of
-    short items. Items below ``shortest_item`` characters occur by chance and are not searched for.
+    exact piece hits are then verified, first with the pieces next to them and last as a whole. Items below ``shortest_item`` characters occur by chance and are not searched for.
 
     The benchmark is sent to the executors ``pass_bytes`` of text at a time, with one pass over the documents for each,
     so memory stays bounded whatever its size. Rows without an id on either side and null or empty texts match nothing;
@@ -109,7 +145,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float =
         sent = spark.sparkContext.broadcast([(r.item_id, t) for r in rows if len(t := plain(r.text)) >= shortest_item])
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = [Item(i, t, error_rate, shortest_piece) for i, t in sent.value]
+            items = [Item(i, t, error_rate) for i, t in sent.value]
             pieces: dict[str, list[tuple[int, int, int]]] = {}
             for n, item in enumerate(items):
                 for piece, offset in item.pieces():

@@ -7,10 +7,11 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import ahocorasick
 import numpy as np
 
 from tally.llm.archive import find_captures, read_archives, write_archives
-from tally.llm.decontaminate import Item, benchmark_matches, decontaminate
+from tally.llm.decontaminate import Item, benchmark_matches, decontaminate, find_items
 from tally.llm.language_model import score_texts
 from tally.llm.neighbours import nearest_neighbours
 from tally.llm.packing import pack_documents
@@ -55,7 +56,7 @@ def test_bit_parallel_distance_matches_the_table():
     rng = random.Random(1)
     for _ in range(100):
         item, text = ("".join(rng.choice("ab c") for _ in range(n)) for n in (rng.randint(1, 70), rng.randint(0, 90)))
-        assert Item(0, item, 0.1, 5).distance(text)[0] == distance(item, text)
+        assert Item(0, item, 0.1).distance(text)[0] == distance(item, text)
 
 
 def test_edited_benchmark_items_are_found(spark, docs, texts):
@@ -68,6 +69,34 @@ def test_edited_benchmark_items_are_found(spark, docs, texts):
     assert decontaminate(both, items).count() == both.count() - 1
 
 
+def test_items_with_a_tenth_of_their_letters_changed_are_found(spark):
+    """Made-up items of 30 to 300 letters with every tenth letter wrong, and the same with one more."""
+    rng = random.Random(5)
+    items = ["".join(rng.choice("abcdefghijklmnop") for _ in range(n)) for n in range(30, 301, 10)]
+    edited = ["".join("z" if i % 10 == 5 else c for i, c in enumerate(item)) for item in items]
+    rows = [(i, f"before {t} after") for i, t in enumerate(edited)] + [(100 + i, f"before {t[:12]}z{t[13:]} after") for i, t in enumerate(edited)]
+    found = benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.distance) for r in found.collect()) == [(i, i, len(t) // 10) for i, t in enumerate(items)]
+
+
+def test_randomly_edited_items_are_found_up_to_the_budget():
+    """Made-up items with random edits, in a text of the same letters."""
+    rng = random.Random(6)
+    letters = lambda n: "".join(rng.choice("abcde ") for _ in range(n))
+    for _ in range(150):
+        item = Item(0, letters(rng.randint(30, 120)), 0.1)
+        edited = list(item.text)
+        for _ in range(rng.randint(0, item.budget + 2)):
+            edited[rng.randrange(len(edited))] = rng.choice(["", "x", "xa"])
+        text = letters(40) + "".join(edited) + letters(40)
+        automaton = ahocorasick.Automaton()
+        for piece, offset in item.pieces():
+            automaton.add_word(piece, [*automaton.get(piece, []), (0, offset, len(piece))])
+        automaton.make_automaton()
+        best = distance(item.text, text)
+        assert find_items(text, automaton, [item]).get(0, (None,))[0] == (best if best <= item.budget else None)
+
+
 def test_packing_is_an_exact_cover(docs, texts):
     from tokenizers import Tokenizer
 
