@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.buckets import by_part
-from tally.llm.hashing import Block, split_words, text_blocks
+from tally.llm.hashing import Block, mix, split_words, text_blocks
 from tally.llm.storage import parts_of, stored
 from tally.llm.trie import BigramTrie
 
@@ -20,7 +21,8 @@ COMMON = 1 << 18
 PACKED = "part int, kind string, columns array<binary>"
 _END = np.uint64(0x1F3D5B79)
 _ROWS = {"counts": (np.uint64, np.int64), "rare": (np.uint64, np.uint32, np.int64, np.uint8),
-         "pairs": (np.uint32, np.uint32, np.float32, np.int64, np.uint8), "sums": (np.int64, np.int32, np.int32, np.float64, np.float64)}
+         "pairs": (np.uint32, np.uint32, np.float32, np.int64, np.uint8), "sums": (np.int64, np.int32, np.int32, np.float64, np.float64),
+         "learned": (np.uint64, np.int64), "kinds": (np.int64,)}
 
 
 def _squeeze(column: bytes, size: int) -> bytes:
@@ -65,13 +67,12 @@ def _sum_by(doc: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
 class Unigrams:
     """What every task knows of the single words: all totals, and the counts of the common ones."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, n_tokens: int, n_words: int, mass: np.ndarray):
+    def __init__(self, words: np.ndarray, counts: np.ndarray, n_tokens: int, n_words: int, n_parts: int):
         order = np.argsort(words)
         self.words, self.counts = words[order], counts[order]
         self.n_tokens, self.n_words = n_tokens, n_words
         self.scale = n_tokens + 0.1 * (n_words + 1)
-        self.mass = np.maximum(mass / self.scale, 1e-12)
-        self.spread = self.counts * 4 * len(mass) > n_tokens
+        self.spread = self.counts * 4 * n_parts > n_tokens
 
     def chance(self, counts: np.ndarray) -> np.ndarray:
         return (counts + 0.1) / self.scale
@@ -100,8 +101,8 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
 
     No task holds the whole model. Words are counted by parts of the hash space. Rare words go there to learn their count, and common ones, whose
     number is bounded, know it already. Then every pair goes to the part of its context, which counts the training pairs, builds a trie of them
-    and scores all pairs that came. A very common context is spread over all parts by its next word, each part holding the share of the probability
-    that its words have without context.
+    and scores all pairs that came. A very common context is spread over all parts by its next word; its whole count, the number of its different
+    successors and the discount are found before and sent to all tasks, so the scores are the same for any number of parts.
     """
     spark = docs.sparkSession
     n_parts = parts_of(spark)
@@ -125,12 +126,10 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
         for batch in batches:
             if len(batch):
                 found, counts = _unpack(pa.Table.from_batches([batch]), "counts")
-                mass = np.bincount((found >> np.uint64(20)) % np.uint64(n_parts), weights=counts + 0.1, minlength=n_parts)
-                yield pa.record_batch([pa.array([int(counts.sum())]), pa.array([len(found)]), pa.array([mass.tobytes()])], names=["tokens", "words", "mass"])
+                yield pa.record_batch([pa.array([int(counts.sum())]), pa.array([len(found)])], names=["tokens", "words"])
 
-    sums = words.mapInArrow(totals, "tokens long, words long, mass binary").collect()
+    sums = words.mapInArrow(totals, "tokens long, words long").collect()
     n_tokens, n_words = sum(r.tokens for r in sums), sum(r.words for r in sums)
-    mass = np.sum([np.frombuffer(r.mass) for r in sums], axis=0) if sums else np.ones(n_parts)
 
     def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,16 +139,46 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
 
     often = words.mapInArrow(common, "words binary, counts binary").collect()
     known = spark.sparkContext.broadcast(Unigrams(np.frombuffer(b"".join(r.words for r in often), np.uint64),
-                                                  np.frombuffer(b"".join(r.counts for r in often), np.int64), n_tokens, n_words, mass))
+                                                  np.frombuffer(b"".join(r.counts for r in often), np.int64), n_tokens, n_words, n_parts))
 
-    def context_part(context: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Part of each pair, and the probability that its words have there: all of it unless the context is spread."""
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column("text"), 6 << 20):
+                tokens = _tokens(block)[0]
+                names = _short(tokens, known.value.rank(tokens)).astype(np.uint64)
+                pairs, counts = np.unique(np.concatenate([names[-1:], names[:-1]]) << np.uint64(32) | names, return_counts=True)
+                yield from _table(_pack("learned", mix(pairs) % np.uint64(n_parts), n_parts, pairs, counts)).to_batches()
+
+    n_groups = math.isqrt(n_parts)
+
+    def count_kinds(table: pa.Table) -> pa.Table:
+        """How many pairs occur once and twice, and how many different successors each spread context has."""
+        pairs, counts = _unpack(table, "learned")
+        pairs, where = np.unique(pairs, return_inverse=True)
+        counts = np.bincount(where, weights=counts, minlength=len(pairs))
+        spread = np.flatnonzero(known.value.spread)
+        context = (pairs >> np.uint64(32)).astype(np.int64)
+        kinds = np.bincount(context[context < len(known.value.words)], minlength=len(known.value.words))[spread]
+        found = np.concatenate([[(counts == 1).sum(), (counts == 2).sum()], kinds])
+        return _table(_pack("kinds", np.full(len(found), table.column("part")[0].as_py() % n_groups), n_groups, found))
+
+    def add_kinds(table: pa.Table) -> pa.Table:
+        found = _unpack(table, "kinds")[0].reshape(len(table), -1).sum(axis=0)
+        return _table(_pack("kinds", np.full(len(found), table.column("part")[0].as_py()), n_groups, found))
+
+    learned = texts.where("train").mapInArrow(learn, PACKED).groupBy("part").applyInArrow(count_kinds, PACKED)
+    tables = [_unpack(_table([tuple(r)]), "kinds")[0] for r in learned.groupBy("part").applyInArrow(add_kinds, PACKED).collect()]
+    once, twice, *kinds = np.sum(tables, axis=0).tolist() if tables else (0, 0)
+    discount = min(0.99, max(0.1, (once + 1) / (once + 2 * twice + 1)))
+    successors = spark.sparkContext.broadcast(np.array(kinds, dtype=np.int64))
+
+    def context_part(context: np.ndarray, following: np.ndarray) -> np.ndarray:
+        """Part of each pair: that of its context, or one by the next word, too, where the context is spread."""
         unigrams = known.value
         small = context < len(unigrams.words)
         spread = np.zeros(len(context), dtype=bool)
         spread[small] = unigrams.spread[context[small]]
-        bucket = ((tokens >> np.uint64(20)) % np.uint64(n_parts)).astype(np.int64)
-        return (context + np.where(spread, bucket, 0)) % n_parts, np.where(spread, unigrams.mass[bucket], 1.0)
+        return (context.astype(np.int64) + np.where(spread, following, 0)) % n_parts
 
     def send(rare: bool) -> object:
         def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,12 +198,11 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
             doc = ids[row]
             if rare:
                 return _pack("rare", tokens[mine] % np.uint64(n_parts), n_parts, tokens[mine], context[mine], doc[mine], train[row[mine]])
-            part, share = context_part(context.astype(np.int64)[mine], tokens[mine])
-            chance = unigrams.chance(unigrams.counts[rank[mine]])
-            rows = _pack("pairs", part, n_parts, context[mine], names[mine], np.log10(chance / share), doc[mine], train[row[mine]])
-            base, moved = np.zeros((2, len(tokens)))
-            base[mine], moved[mine] = np.log10(chance), np.log10(share)
-            found = _sum_by(doc, np.ones(len(doc)), mine, base, moved)
+            chance = np.log10(unigrams.chance(unigrams.counts[rank[mine]]))
+            rows = _pack("pairs", context_part(context[mine], names[mine]), n_parts, context[mine], names[mine], chance, doc[mine], train[row[mine]])
+            base = np.zeros(len(tokens))
+            base[mine] = chance
+            found = _sum_by(doc, np.ones(len(doc)), mine, base, np.zeros(len(doc)))
             return rows + _pack("sums", found[0] % n_parts, n_parts, *found)
 
         return tokens_of
@@ -186,10 +214,10 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
         order = np.argsort(found)
         at = np.minimum(np.searchsorted(found, tokens, sorter=order), max(len(found) - 1, 0))
         count = np.where(found[order][at] == tokens, counts[order][at], 0) if len(found) else np.zeros(len(tokens))
-        chance = unigrams.chance(count)
-        part, share = context_part(context.astype(np.int64), tokens)
-        rows = _pack("pairs", part, n_parts, context, _short(tokens, np.full(len(tokens), -1)), np.log10(chance / share), doc, train)
-        totals_ = _sum_by(doc, np.zeros(len(doc)), count > 0, np.log10(chance), np.log10(share))
+        chance = np.log10(unigrams.chance(count))
+        names = _short(tokens, np.full(len(tokens), -1))
+        rows = _pack("pairs", context_part(context, names), n_parts, context, names, chance, doc, train)
+        totals_ = _sum_by(doc, np.zeros(len(doc)), count > 0, chance, np.zeros(len(doc)))
         return _table(rows + _pack("sums", totals_[0] % n_parts, n_parts, *totals_))
 
     def score_pairs(table: pa.Table) -> pa.Table:
@@ -197,7 +225,8 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
         pairs = context.astype(np.uint64) << np.uint64(32) | following
         pairs, first, where, counts = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
         learned = np.bincount(where, weights=train, minlength=len(pairs)).astype(np.int64)
-        trie = BigramTrie(pairs[learned > 0], learned[learned > 0])
+        spread = np.flatnonzero(known.value.spread)
+        trie = BigramTrie(pairs[learned > 0], learned[learned > 0], discount, (spread, known.value.counts[spread], successors.value))
         score = np.log10(trie.probability(pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF), 10.0 ** lower[first]))
         ids, total = _sum_by(doc, score[where])
         nothing = np.zeros(len(ids))

@@ -87,19 +87,23 @@ class BigramTrie:
     goes to the lower order. The arrays live in a file that is mapped into memory and gone once the trie is.
     """
 
-    def __init__(self, pairs: np.ndarray, counts: np.ndarray):
-        """``pairs``: sorted, distinct ``context << 32 | next``; ``counts``: how often each occurs."""
+    def __init__(self, pairs: np.ndarray, counts: np.ndarray, discount: float, spread: tuple[np.ndarray, np.ndarray, np.ndarray]):
+        """``pairs``: sorted, distinct ``context << 32 | next``; ``counts``: how often each occurs; ``discount``: what each count loses.
+
+        ``spread`` has the contexts that may have pairs in other tries, too, with their whole counts and numbers of successors.
+        """
         context = (pairs >> np.uint64(32)).astype(np.int64)
-        starts = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]])) if len(pairs) else np.empty(0, np.int64)
-        once, twice = (counts == 1).sum(), (counts == 2).sum()
-        discount = min(0.99, max(0.1, (once + 1) / (once + 2 * twice + 1)))
-        total = np.add.reduceat(counts, starts) if len(starts) else np.empty(0)
+        names = np.union1d(context, spread[0]).astype(np.int64)
+        starts = np.searchsorted(context, names)
         kinds = np.diff(np.append(starts, len(pairs)))
-        self.contexts = EliasFano(context[starts])
+        total = np.diff(np.concatenate([[0], np.cumsum(counts)])[np.append(starts, len(pairs))])
+        all_kinds, at = kinds.copy(), np.searchsorted(names, spread[0])
+        total[at], all_kinds[at] = spread[1], spread[2]
+        self.contexts = EliasFano(names)
         self.pointers = EliasFano(np.append(starts, len(pairs)))
         with tempfile.NamedTemporaryFile(delete=False) as f:
             arrays = {"next": pairs.astype(np.uint32), "seen": quantise(np.log10((counts - discount) / np.repeat(total, kinds))),
-                      "rest": quantise(np.log10(discount * kinds / total))}
+                      "rest": quantise(np.log10(discount * all_kinds / total))}
             places = {}
             for name, array in arrays.items():
                 places[name] = (f.tell(), array.dtype, len(array))

@@ -43,6 +43,24 @@ def test_language_model_base_score_and_gain(docs, texts):
         assert r.held_out or r.score > r.base_score
 
 
+def test_language_model_scores_match_the_formula_for_any_number_of_parts(spark, docs, texts, monkeypatch):
+    tokens = {i: re.findall(rb"[^\x20\x09-\x0D]+", (t or "").encode().lower()) + [None] for i, t in texts.items()}
+    train = [ws for i, ws in tokens.items() if zlib.crc32(str(i).encode()) % 10]
+    words, pairs = Counter(w for ws in train for w in ws), Counter(p for ws in train for p in zip([None, *ws], ws))
+    kinds, sizes = Counter(c for c, _ in pairs), Counter(pairs.values())
+    discount = min(0.99, max(0.1, (sizes[1] + 1) / (sizes[1] + 2 * sizes[2] + 1)))
+
+    def chance(c, w):
+        alone = (words[w] + 0.1) / (sum(words.values()) + 0.1 * (len(words) + 1))
+        return (max(0, pairs[c, w] - discount) + discount * kinds[c] * alone) / words[c] if words[c] else alone
+
+    exact = {i: sum(math.log10(chance(c, w)) for c, w in zip([None, *ws], ws)) for i, ws in tokens.items()}
+    for parts in (1, 40):
+        monkeypatch.setattr("tally.llm.language_model.parts_of", lambda _: parts)
+        found = {r.doc_id: r.score for r in score_texts(docs).collect()}
+        assert all(abs(found[i] - exact[i]) < 1e-3 * abs(exact[i]) + 1e-3 for i in exact)
+
+
 def distance(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
