@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from tally.llm.storage import stored
 
 
-def _hash(lines: Column) -> Column:
-    """Hash of a passage in lower case with single blanks, whatever its line breaks; null for one without words."""
-    words = F.trim(F.regexp_replace(F.lower(F.array_join(lines, " ")), r"\s+", " "))
-    return F.when(words != "", F.sha2(words, 256))
+def _passages(lines: Column, level: Column) -> Column:
+    """Length and hash of all passages of one level, in lower case with single blanks, whatever their line breaks.
+
+    Passages are all lines of the level together, each run of them between lines of other levels, each paragraph and each line.
+    """
+    here = F.transform(F.filter(lines, lambda x: x.level == level), lambda x: x.words)
+    text = F.array_join(F.transform(lines, lambda x: F.when(x.level == level, x.words).otherwise(F.lit("\0"))), "\n")
+    parts = F.concat(F.array(F.array_join(here, " ")), F.split(text, r"\x00"), F.split(text, r"\x00|\n\s*\n"), here)
+    words = F.transform(parts, lambda x: F.trim(F.regexp_replace(F.lower(x), r"\s+", " ")))
+    return F.transform(F.array_distinct(F.filter(words, lambda x: x != "")), lambda x: F.struct(F.length(x).alias("n"), F.sha2(x, 256).alias("hash")))
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -19,8 +25,10 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     ``messages`` has ``conv_id``, ``turn`` (order of sending), ``role`` and ``text``. A line that opens with ``>`` quotes; each
     further ``>``, with or without a blank between, is one level deeper. The first level with words is the quoted
-    message itself, and deeper levels are what that one had quoted. A message replies to the earlier message of its
-    conversation whose own words have the hash of that passage; of several with the same words, the last before it.
+    message itself, and deeper levels are what that one had quoted. It may be quoted whole or in part, and answered in
+    between: each passage of that level is looked up among the texts, paragraphs and lines of the earlier messages of the
+    conversation; of several with the same words, the last before it counts. A message replies to the one that most of
+    its quoted text comes from, and to the later one of equals.
 
     Returns ``conv_id``, ``turn``, ``role``, ``text`` (own lines only), ``n_levels`` (deepest quotation), ``reply_to`` (turn of
     the quoted message, null if none is found), ``thread`` (turn of the message that the chain of replies began with)
@@ -34,18 +42,20 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     parsed = messages.select(
         "conv_id", "turn", "role",
         F.transform(lines, lambda x: F.struct(level(x).alias("level"), F.regexp_replace(x, mark, "").alias("words"), x.alias("line"))).alias("lines"))
-    at = lambda n: F.transform(F.filter("lines", lambda x: x.level == n), lambda x: x.words)
     own = F.transform(F.filter("lines", lambda x: x.level == 0), lambda x: x.line)
+    first_level = F.array_min(F.transform(F.filter("lines", lambda x: (x.level > 0) & x.words.rlike(r"\S")), lambda x: x.level))
     read = stored(parsed.select(
         "conv_id", "turn", "role", F.trim(F.array_join(own, "\n")).alias("text"),
-        F.array_max(F.transform("lines", lambda x: x.level)).alias("n_levels"), _hash(own).alias("own_hash"), _hash(at(1)).alias("quoted")), "messages")
+        F.array_max(F.transform("lines", lambda x: x.level)).alias("n_levels"), _passages(F.col("lines"), F.lit(0)).alias("said"),
+        _passages(F.col("lines"), first_level).alias("asked")), "messages")
 
-    said = read.where("own_hash IS NOT NULL").select("conv_id", F.col("own_hash").alias("quoted"), F.col("turn").alias("reply_to")).distinct()
+    said = read.select("conv_id", F.explode("said").alias("quoted"), F.col("turn").alias("reply_to")).distinct()
     counts = said.groupBy("conv_id", "quoted").agg(F.min("reply_to").alias("first"), F.count("*").alias("n"))
-    asked = read.where("quoted IS NOT NULL AND conv_id IS NOT NULL AND turn IS NOT NULL").select("conv_id", "quoted", "turn").distinct()
-    single = asked.join(counts.where("n = 1"), ["conv_id", "quoted"]).where("first < turn").select("conv_id", "turn", F.col("first").alias("reply_to"))
+    asked = read.where("conv_id IS NOT NULL AND turn IS NOT NULL").select("conv_id", F.explode("asked").alias("quoted"), "turn").distinct()
+    single = asked.join(counts.where("n = 1"), ["conv_id", "quoted"]).where("first < turn").select("conv_id", "quoted", "turn", F.col("first").alias("reply_to"))
     several = _last_before(asked.join(counts.where("n > 1"), ["conv_id", "quoted"], "left_semi"), said)
-    links = single.union(several)
+    links = (single.union(several).groupBy("conv_id", "turn", "reply_to").agg(F.sum("quoted.n").alias("n"))
+             .groupBy("conv_id", "turn").agg(F.max(F.struct("n", "reply_to")).alias("most")).select("conv_id", "turn", "most.reply_to"))
 
     state = stored(read.select("conv_id", "turn").where("conv_id IS NOT NULL AND turn IS NOT NULL").distinct()
                    .join(links, ["conv_id", "turn"], "left")
@@ -79,5 +89,5 @@ def _last_before(asked: DataFrame, said: DataFrame, width: int = 1024) -> DataFr
     blocks = (near.select(*key, "block").distinct().join(ends, [*key, "block"], "full"))
     before = Window.partitionBy(*key).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     earlier = blocks.withColumn("far", F.max("end").over(before)).select(*key, "block", "far")
-    return (near.join(earlier, [*key, "block"]).select("conv_id", "turn", F.coalesce("near", "far").alias("reply_to"))
+    return (near.join(earlier, [*key, "block"]).select(*key, "turn", F.coalesce("near", "far").alias("reply_to"))
             .where("reply_to IS NOT NULL"))

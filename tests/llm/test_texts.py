@@ -155,6 +155,16 @@ def test_quotations_link_replies(spark):
     assert found[1, 5] == ("Again", 4, 4, 1) and found[2, 1] == ("", None, 1, 0) and found[None, None][0] == "x"
 
 
+def test_quotations_in_part_link_replies(spark):
+    """Made-up mail turns that quote a paragraph, answer passages in turn, quote two messages, and quote below an empty level."""
+    rows = [(1, 0, "a", "Where do we meet?\nAnd who brings\nthe maps?\n\nBring a coat."), (1, 1, "b", "I will.\n> bring a coat."),
+            (1, 2, "c", "> Where do we meet?\nAt the bridge.\n> And who brings\n> the maps?\nI do."), (1, 3, "a", "Good, both.\n> I will.\n\n> At the bridge.\n> I do."),
+            (1, 4, "b", "Late answer\n> \n> > At the bridge."), (1, 5, "c", "Fine\n> At the bridge.\n> > Where do we meet?\n> I do.")]
+    found = link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r.turn: r.reply_to for r in found} == {0: None, 1: 0, 2: 0, 3: 2, 4: 2, 5: 2}
+    assert {r.thread for r in found} == {0}
+
+
 def test_long_chains_of_quotations_reach_their_start(spark):
     """Made-up messages, each quoting the one before it."""
     rows = [(1, i, "a", f"message {i}" + (f"\n> message {i - 1}" if i else "")) for i in range(21)]
