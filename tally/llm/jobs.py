@@ -14,7 +14,10 @@ from tally.llm.near_documents import near_duplicate_documents
 from tally.llm.neighbours import nearest_neighbours
 from tally.llm.packing import pack_documents
 from tally.llm.quality import score_quality
+from tally.llm.ranked_search import rank_documents
 from tally.llm.repeats import remove_repeats
+from tally.llm.vector_codes import compress_vectors
+from tally.llm.whole_packing import pack_whole_documents
 from tally.session import new_run_dir
 
 
@@ -44,6 +47,12 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), path)
 
 
+def whole_document_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every document lies when as few training sequences as possible hold them all uncut."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_whole_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), path)
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as it comes back from the web archives that it was written to."""
     folder = new_run_dir(spark, "archives")
@@ -65,3 +74,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document under word counts and under word pairs."""
     return score_texts(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return rank_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as eight short codes, with what is lost."""
+    return compress_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
