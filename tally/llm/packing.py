@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -12,89 +11,59 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
-_tokenizers: dict[str, "WordTokenizer"] = {}
-
-
-class WordTokenizer:
-    """Token ids of texts, as packed 32-bit numbers, from a tokenizer that never joins text across blanks.
-
-    Most words of a text have been seen before, so their ids are kept and only new words are tokenised, many
-    in one call with a mark, a token of its own, between them. The store of words is emptied when it holds ``most`` of them.
-    """
+from tally.llm.tokens import word_tokenizer
 
-    MARK = "×"
-
-    def __init__(self, path: str, most: int = 600_000):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {"": b""}
-        self.most = most
-        (self.mark,) = self.whole(self.MARK)
-
-    def whole(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def learn(self, words: set[str]) -> None:
-        plain = [w for w in words if self.MARK not in w and "<|" not in w]
-        for word in words - set(plain) if len(plain) < len(words) else ():
-            self.known[word] = np.array(self.whole(word), dtype=np.uint32).tobytes()
-        for i in range(0, len(plain), 2000):
-            some = plain[i:i + 2000]
-            ids = np.array(self.whole(f" {self.MARK} ".join(some)), dtype=np.uint32)
-            marks = np.flatnonzero(ids == self.mark)
-            starts, ends = np.append(0, marks + 1) * 4, np.append(marks, len(ids)) * 4
-            packed = ids.tobytes()
-            self.known.update(zip(some, (packed[a:b] for a, b in zip(starts.tolist(), ends.tolist())), strict=True))
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text, little-endian."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > self.most:
-            self.known = {"": b""}
-        self.learn(set().union(*split) - self.known.keys())
-        known = self.known.__getitem__
-        for words in split:
-            yield b"".join(map(known, words))
+PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
 class Packer:
     """Sum-of-squares packing: a piece goes where it leaves the counts of equally full open windows most even.
 
     ``levels[f]`` counts the open windows with ``f`` tokens. Keeping the sum of its squares small keeps
-    windows of many different fills open, so that a later piece finds one that it completes.
+    windows of many different fills open, so that a later piece finds one that it completes. Where pieces never
+    complete one, as when all are a little over half a window long, ``most_open`` bounds the open ones: the next
+    piece is cut to complete the fullest.
     """
 
-    def __init__(self, size: int, first_id: int):
-        self.size, self.next_id = size, first_id
+    def __init__(self, size: int, first_id: int, most_open: int = 4096):
+        self.size, self.next_id, self.most_open = size, first_id, most_open
         self.levels = np.zeros(size + 1, dtype=np.int64)
         self.open: dict[int, list[list[tuple]]] = {}
+        self.n_open = 0
 
-    def place(self, piece: tuple) -> list[tuple] | None:
-        """Add a piece (document, start, ids, tokens of the document); returns the window that it fills, if any."""
-        length = len(piece[2]) // 4
-        if length == self.size:
-            return [piece]
+    def _best_fill(self, length: int) -> int:
+        """Fill of the open window that a piece should join, or 0 for a window of its own."""
         before = self.levels[1:self.size - length + 1]
         after = self.levels[1 + length:]
         change = np.where(before > 0, 2 * (after - before) + 2, np.iinfo(np.int64).max)
         if len(change) and before[-1]:
             change[-1] = 1 - 2 * before[-1]
         best = int(np.argmin(change)) if len(change) else -1
-        if best >= 0 and change[best] <= 2 * self.levels[length] + 1:
-            fill = best + 1
-            window = self.open[fill].pop()
-            self.levels[fill] -= 1
-        else:
-            fill, window = 0, []
-        window.append(piece)
-        if fill + length == self.size:
-            return window
+        return best + 1 if best >= 0 and change[best] <= 2 * self.levels[length] + 1 else 0
+
+    def place(self, piece: tuple) -> Iterator[list[tuple]]:
+        """Add a piece (document, start, ids, tokens of the document); gives the windows that it fills."""
+        doc, start, ids, total = piece
+        length = len(ids) // 4
+        if length == self.size:
+            yield [piece]
+            return
+        fill = self._best_fill(length)
+        if not fill and self.n_open >= self.most_open:
+            fill = int(np.flatnonzero(self.levels)[-1])
+        window = self.open[fill].pop() if fill else []
+        self.levels[fill] -= fill > 0
+        self.n_open -= fill > 0
+        room = self.size - fill
+        window.append((doc, start, ids[:4 * room], total))
+        if length >= room:
+            yield window
+            if length > room:
+                yield from self.place((doc, start + room, ids[4 * room:], total))
+            return
         self.levels[fill + length] += 1
+        self.n_open += 1
         self.open.setdefault(fill + length, []).append(window)
-        return None
 
     def rest(self) -> Iterator[list[tuple]]:
         """What is still open, laid end to end and cut into full windows; only the last may be short."""
@@ -127,15 +96,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_length: int =
     lies in exactly one piece: ``start`` counts the document's ids before it, ``length`` its own, ``doc_tokens`` all of
     the document's; ``ids_crc32`` is the checksum of its ids as little-endian 32-bit numbers; it lies in sequence
     ``sequence_id`` at ``offset``. Documents longer than a sequence are cut; what is left of them, and shorter ones,
-    stay whole where a window has room. Every task packs its own rows, nothing is shuffled, and each task leaves
+    stay whole unless too many windows are open at once. Every task packs its own rows, nothing is shuffled, and each task leaves
     one sequence short at most. Repeated rows are packed as often as they occur; a null ``doc_id`` stays null.
     """
     width = 4 * sequence_length
     end = int(end_id).to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizers.setdefault(tokenizer_path, None) or WordTokenizer(tokenizer_path)
-        _tokenizers[tokenizer_path] = tokenizer
+        tokenizer = word_tokenizer(tokenizer_path)
         packer = Packer(sequence_length, TaskContext.get().partitionId() << 40)
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
@@ -148,7 +116,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_length: int =
                 for doc, ids in zip(some.column("doc_id").to_pylist(), tokenizer.encode([t or "" for t in some.column("text").to_pylist()])):
                     ids += end
                     for at in range(0, len(ids), width):
-                        if full := packer.place((doc, at // 4, ids[at:at + width], len(ids) // 4)):
+                        for full in packer.place((doc, at // 4, ids[at:at + width], len(ids) // 4)):
                             rows += packer.rows(full)
                 yield batch_of(rows)
         yield batch_of([row for window in packer.rest() for row in packer.rows(window)])
