@@ -22,9 +22,10 @@ def random_requests(seed: int, n: int):
     return rows
 
 
-@pytest.mark.parametrize("seed,share,segment", [(1, 0.2, 4), (2, 0.0, 3), (3, 0.5, 16), (4, 0.2, 1)])
-def test_split_scan_matches_sequential_model(spark, seed, share, segment, monkeypatch):
+@pytest.mark.parametrize("seed,share,segment,resumes", [(1, 0.2, 4, 1), (2, 0.0, 16, 2), (3, 0.5, 16, 6), (4, 0.2, 5, 0)])
+def test_split_scan_matches_sequential_model(spark, seed, share, segment, resumes, monkeypatch):
     from tally.operators import scan
+    monkeypatch.setattr(scan, "RESUMES", resumes)
     original = scan.settle_in_order
     monkeypatch.setattr("tally.operators.requests.settle_in_order",
                         lambda rows, openings: original(rows, openings, heavy_share=share, segment_orders=segment))
@@ -69,3 +70,26 @@ def test_results_do_not_depend_on_partitions_or_arrow_batches(spark, odd_dir):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_an_early_refusal_scans_one_segment(spark, monkeypatch):
+    """One account of 2,000 requests; the third asks for far more than it holds."""
+    from tally.operators import scan
+    scanned, original = [], scan._sequential_scan
+
+    def counting(staged, opening_rows, schema):
+        scanned.append(staged.count())
+        return original(staged, opening_rows, schema)
+
+    monkeypatch.setattr(scan, "_sequential_scan", counting)
+    cents = [2_000_000 if i == 3 else 50 if i % 2 else 60 for i in range(2000)]
+    rows = spark.createDataFrame([("hot", i, 2 if i % 2 else 1, Decimal(c)) for i, c in enumerate(cents)],
+                                 "key string, order long, kind int, cents decimal(38,0)")
+    out = scan.settle_in_order(rows, spark.createDataFrame([("hot", Decimal(100))], "key string, cents decimal(38,0)"), segment_orders=100)
+    found = {r.order: (r.status, r.balance_cents) for r in out.collect()}
+    balance = 100
+    for i, c in enumerate(cents):
+        ok = i % 2 == 0 or balance >= c
+        balance += (c if i % 2 == 0 else -c) * ok
+        assert found[i] == (("ok", Decimal(balance)) if ok else ("insufficient_funds", None))
+    assert sum(scanned) == 100
