@@ -66,3 +66,13 @@ def running_max_before(df: DataFrame, key: str, bucket: Column, order: list[Colu
     out = _join_null_safe(staged, offsets, [key, "_bucket"])
     out = out.withColumn(name, F.greatest(F.col("_o"), F.max("_v").over(inside)))
     return out.drop("_bucket", "_v", "_o")
+
+
+def text_ranks(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``name``: 1, 2, ... by ascending ``column`` (unique texts), counted per sorted partition, so no task sees all rows."""
+    placed = df.repartitionByRange(column).withColumn("_part", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_part").orderBy(column))
+    return placed.join(offsets, "_part").withColumn(name, F.col("_before") + inside).drop("_part", "_before")
