@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tally.llm.storage import parts_of
@@ -33,6 +34,17 @@ def unpack(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=dtype)
 
 
+def packed_view(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """``unpack`` without a copy of its own where the column is in one piece."""
+    whole = column.combine_chunks()
+    if isinstance(whole, pa.ChunkedArray):
+        return np.concatenate([packed_view(pa.chunked_array([part]), dtype) for part in whole.chunks] or [np.empty(0, dtype)])
+    if not len(whole):
+        return np.empty(0, dtype)
+    ends = np.frombuffer(whole.buffers()[1], dtype=np.int32)[whole.offset:whole.offset + len(whole) + 1]
+    return np.frombuffer(whole.buffers()[2], dtype=np.uint8)[ends[0]:ends[-1]].view(dtype)
+
+
 def _link(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Smallest id of each key's entries: mask of those entries in (key, id) order, that order, and each entry's leader."""
     order = np.lexsort((ids, keys))
@@ -77,13 +89,21 @@ def bucket_links(keyed: DataFrame) -> DataFrame:
             yield send(held)
 
     def join(table: pa.Table) -> pa.Table:
-        links = np.asarray(table.column("links").combine_chunks().to_numpy(zero_copy_only=False), dtype=bool)
-        entries, known = table.filter(pa.array(~links)), table.filter(pa.array(links))
-        ids = unpack(entries.column("second"), np.int64)
-        order, first, leader = _link(unpack(entries.column("first"), np.uint64), ids)
-        a = np.concatenate([ids[order][~first], unpack(known.column("first"), np.int64)])
-        b = np.concatenate([leader[~first], unpack(known.column("second"), np.int64)])
-        pairs = np.unique(np.stack([a, b], axis=1)[a != b], axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+        links = table.column("links")
+        entries, known = table.filter(pc.invert(links)), table.filter(links)
+        keys, ids = packed_view(entries.column("first"), np.uint64), packed_view(entries.column("second"), np.int64)
+        found = [(packed_view(known.column("first"), np.int64), packed_view(known.column("second"), np.int64))]
+        # One sixteenth of the keys at a time: sorting takes several times the memory of what is sorted.
+        for low in range(16):
+            some = np.flatnonzero(keys >> np.uint64(60) == low)
+            order, first, leader = _link(keys[some], ids[some])
+            a, b = ids[some][order][~first], leader[~first]
+            found.append((a[a != b], b[a != b]))
+        a, b = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((b, a))
+        a, b = a[order], b[order]
+        new = np.ones(len(a), dtype=bool)
+        new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+        return pa.table({"a": a[new], "b": b[new]})
 
     return keyed.select("id", "keys").mapInArrow(deal, PACKED).groupBy("part").applyInArrow(join, "a long, b long")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tally.llm.buckets import bucket_links
 from tally.llm.components import connected_components
 from tally.llm.hashing import band_count, band_keys, character_grams, sequence_hash, small_batches, split_words, text_blocks
-from tally.llm.membership import id_filter, maybe_in
+from tally.llm.membership import free_name, id_filter, may_hold
 from tally.llm.similarity import similar_classes
 from tally.llm.storage import stored
 
@@ -40,7 +40,7 @@ def dedupe_lines(docs: DataFrame, gram: int = 5, similarity: float = 0.8, recall
     """``docs`` with repeated lines taken out of ``text``, and ``n_removed``, the number of lines taken from each row.
 
     ``docs`` has ``doc_id`` (long) and ``text``; a column ``n_chars`` is kept in step with the text and all others are
-    passed on. Lines end at a newline. Two lines are alike when they have the same words (A-Z read as a-z), or when
+    passed on, but for an ``n_removed`` of its own, which is replaced. Lines end at a newline. Two lines are alike when they have the same words (A-Z read as a-z), or when
     the Jaccard similarity of their sets of ``gram``-byte runs is at least ``similarity``; lines connected by such
     pairs form a component, of which the occurrence with the smallest ``doc_id``, then line number, stays. A changed
     letter breaks ``gram`` runs, so short runs let lines from about 50 bytes on differ by one typo. ``recall`` is the
@@ -77,7 +77,8 @@ def dedupe_lines(docs: DataFrame, gram: int = 5, similarity: float = 0.8, recall
     def line_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             lines, ids = once(_lines(batch.column("text"))[0])
-            yield pa.record_batch({"line": ids, "text": lines})
+            some = may_hold(sent.value, ids)
+            yield pa.record_batch({"line": ids[some], "text": lines.filter(pa.array(some))})
 
     def gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -90,7 +91,8 @@ def dedupe_lines(docs: DataFrame, gram: int = 5, similarity: float = 0.8, recall
                                    "grams": pa.array([s.tobytes() for s in sets], pa.binary())})
 
     groups = stored(connected_components(bucket_links(texts.mapInArrow(keys, "id long, keys array<long>"))), "line-groups")
-    suspects = texts.mapInArrow(line_texts, "line long, text string").where(maybe_in(F.col("line"), id_filter(groups.select("id"))))
+    sent = id_filter(groups.select("id"), hashed=True)
+    suspects = texts.mapInArrow(line_texts, "line long, text string")
     found = suspects.join(groups, F.col("line") == F.col("id"))
     members = found.groupBy("id", "component").agg(F.min("text").alias("text"))
     sets = stored(members.mapInArrow(gram_sets, "id long, component long, n_grams long, grams binary"), "line-grams")
@@ -99,24 +101,25 @@ def dedupe_lines(docs: DataFrame, gram: int = 5, similarity: float = 0.8, recall
     placed = stored(texts.mapInArrow(places, "doc_id long, line_no int, line long"), "lines")
     classed = placed.join(classes, "line", "left").select(F.coalesce("class", "line").alias("class"), "doc_id", "line_no")
     first = classed.groupBy("class").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    line_doc, lines_out = free_name(docs, "line_doc"), free_name(docs, "lines_out")
     removed = (classed.join(first.select("class", "first"), "class")
                .where("struct(doc_id, line_no) != first")
-               .groupBy(F.col("doc_id").alias("line_doc")).agg(F.collect_set("line_no").alias("lines_out")))
+               .groupBy(F.col("doc_id").alias(line_doc)).agg(F.collect_set("line_no").alias(lines_out)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             out, n_removed = [], []
-            for text, numbers in zip(batch.column("text").to_pylist(), batch.column("lines_out").to_pylist()):
+            for text, numbers in zip(batch.column("text").to_pylist(), batch.column(lines_out).to_pylist()):
                 n_removed.append(len(numbers or ()))
                 if numbers:
                     gone = set(numbers)
                     text = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
                 out.append(text)
-            columns = {n: batch.column(n) for n in batch.schema.names if n != "lines_out"}
+            columns = {n: batch.column(n) for n in batch.schema.names if n != lines_out}
             yield pa.record_batch(columns | {"text": pa.array(out, pa.string()), "n_removed": pa.array(n_removed, pa.int32())})
 
-    plain = docs.drop("n_removed", "lines_out", "line_doc")
+    plain = docs.drop("n_removed")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema)
-    joined = plain.join(removed, plain.doc_id == removed.line_doc, "left").drop("line_doc")
+    joined = plain.join(removed, F.col("doc_id") == F.col(line_doc), "left").drop(line_doc)
     result = joined.mapInArrow(cut, f"{schema}, n_removed int")
     return result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else result

@@ -12,12 +12,23 @@ from pyspark.sql import functions as F
 MOST_BITS = 1 << 27
 
 
-def id_filter(ids: DataFrame) -> Broadcast:
-    """A bitmap with a bit for the hash of every id in the only column of ``ids``, sent to all tasks."""
+def free_name(df: DataFrame, wanted: str) -> str:
+    """``wanted``, with underscores added until no column of ``df`` has that name, whatever its case."""
+    taken = {c.lower() for c in df.columns}
+    while wanted.lower() in taken:
+        wanted += "_"
+    return wanted
+
+
+def id_filter(ids: DataFrame, hashed: bool = False) -> Broadcast:
+    """A bitmap with a bit for the hash of every id in the only column of ``ids``, sent to all tasks.
+
+    ``hashed`` ids are hashes already and stand for themselves.
+    """
     n_bits = 1 << 15
     while n_bits < min(MOST_BITS, 12 * ids.count()):
         n_bits *= 2
-    place = F.pmod(F.xxhash64(ids.columns[0]), F.lit(n_bits))
+    place = F.pmod(F.col(ids.columns[0]) if hashed else F.xxhash64(ids.columns[0]), F.lit(n_bits))
     words = ids.select(place.alias("place")).groupBy(F.floor(F.col("place") / 64).alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(place % 64 AS int)))").alias("bits")).toArrow()
     bitmap = np.zeros(n_bits // 64, dtype=np.int64)
@@ -42,7 +53,7 @@ def maybe_in(column: Column, sent: Broadcast) -> Column:
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` less the rows whose ``doc_id`` is in the only column of ``ids``; rows without ``doc_id`` stay."""
-    sent = id_filter(ids)
-    marked = docs.withColumn("_maybe", maybe_in(F.col("doc_id").cast("long"), sent))
-    gone = ids.toDF("_gone")
-    return marked.where("NOT _maybe").union(marked.where("_maybe").join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")).drop("_maybe")
+    sent, maybe, gone = id_filter(ids), free_name(docs, "maybe"), free_name(docs, "gone")
+    marked = docs.withColumn(maybe, maybe_in(F.col("doc_id").cast("long"), sent))
+    left = marked.where(F.col(maybe)).join(ids.toDF(gone), F.col("doc_id") == F.col(gone), "left_anti")
+    return marked.where(~F.col(maybe)).union(left).drop(maybe)

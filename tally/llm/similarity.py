@@ -11,7 +11,9 @@ from tally.llm.components import connected_components
 from tally.llm.storage import stored
 
 #: A task compares two chunks at a time; a chunk holds about this many grams, each member counting for LEAST at least.
-CHUNK_GRAMS, LEAST = 4_000_000, 2_000
+CHUNK_GRAMS, LEAST = 2_000_000, 2_000
+#: Groups of more than one chunk whose chunk numbers are sent to all tasks; beyond that they are joined.
+MOST_SENT = 200_000
 
 
 def shared_grams(sets: list[np.ndarray]) -> np.ndarray:
@@ -43,17 +45,17 @@ def shared_grams(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def compare(ids: np.ndarray, sets: list[np.ndarray], sides: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def compare(ids: np.ndarray, sets: list[np.ndarray], sides: np.ndarray, threshold: float, across: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """For each member the smallest id that it reaches over similar pairs, and its number of similar members.
 
-    With two kinds of ``sides`` only pairs across them count.
+    With ``across`` only pairs of two ``sides`` count, so none if all are on one.
     """
     order = np.argsort(ids)
     sizes = np.array([len(sets[i]) for i in order], dtype=np.float32)
     shared = shared_grams([sets[i] for i in order])
     similar = shared >= threshold * (sizes[:, None] + sizes[None, :] - shared) - 1e-3
     np.fill_diagonal(similar, False)
-    if len(set(sides.tolist())) > 1:
+    if across:
         similar &= sides[order][:, None] != sides[order][None, :]
     root = np.arange(len(ids))
     while True:
@@ -76,7 +78,9 @@ def similar_classes(members: DataFrame, threshold: float) -> DataFrame:
     """
     chunks = members.groupBy("component").agg(
         F.ceil(F.sum(F.greatest("n_grams", F.lit(LEAST))) / CHUNK_GRAMS).cast("int").alias("chunks"))
-    dealt = (members.join(chunks, "component")
+    several = chunks.where("chunks > 1")
+    several = F.broadcast(several) if several.count() <= MOST_SENT else several
+    dealt = (members.join(several, "component", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
              .withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks").cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
              .select("id", "grams", "component", "chunk", F.least("chunk", "other").alias("low"),
@@ -85,7 +89,8 @@ def similar_classes(members: DataFrame, threshold: float) -> DataFrame:
     def verify(table: pa.Table) -> pa.Table:
         ids = np.asarray(table.column("id"))
         sets = [np.frombuffer(g, dtype=np.uint64) for g in table.column("grams").to_pylist()]
-        roots, links = compare(ids, sets, np.asarray(table.column("chunk")), threshold)
+        across = len(table) > 0 and table.column("low")[0] != table.column("high")[0]
+        roots, links = compare(ids, sets, np.asarray(table.column("chunk")), threshold, across)
         return pa.table({"id": ids, "root": roots, "n_links": links})
 
     found = stored(dealt.groupBy("component", "low", "high").applyInArrow(verify, "id long, root long, n_links long"), "similar")

@@ -9,6 +9,7 @@ import pytest
 from tally.llm.components import connected_components
 from tally.llm.hashing import band_count, band_keys
 from tally.llm.line_dedup import dedupe_lines
+from tally.llm.membership import without
 from tally.llm.near_documents import near_duplicate_documents
 from tally.llm.repeats import remove_repeats
 
@@ -53,6 +54,42 @@ def test_a_large_group_of_different_near_copies_is_compared_in_chunks(spark, mon
     assert {r.class_id for r in found} == {0} and {r.n_links for r in found} == {59}
 
 
+def test_members_of_one_chunk_are_counted_once(spark, monkeypatch):
+    """Two near copies in a group cut into many chunks, so that both may fall into one."""
+    from tally.llm import similarity
+
+    monkeypatch.setattr(similarity, "CHUNK_GRAMS", 1500)
+    rng = random.Random(9)
+    texts = [[f"w{rng.randrange(10**6)}" for _ in range(90)] for _ in range(20)]
+    rows = [(2 * i + k, " ".join(t[:40] + [f"n{k}"] + t[41:])) for i, t in enumerate(texts) for k in range(2)]
+    found = near_duplicate_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id // 2 * 2, r.class_id, r.n_links) for r in found} == {(2 * i, 2 * i, 1) for i in range(20)}
+
+
+def test_line_dedup_equals_all_pairs(spark):
+    """Made-up documents of shared lines, some with a letter changed, against every pair of lines."""
+    rng = random.Random(10)
+    pool = [" ".join("".join(rng.choice("abcdefghijklmno") for _ in range(rng.randint(3, 9))) for _ in range(rng.randint(12, 18))) for _ in range(40)]
+    changed = lambda line: line[:25] + "ZQ"[rng.randrange(2)] + line[26:]
+    texts = ["\n".join(rng.choice([str, str.upper, changed])(rng.choice(pool)) for _ in range(rng.randint(0, 6))) for _ in range(60)]
+    runs = lambda line: {line.lower()[i:i + 5] for i in range(len(line) - 4)}
+    lines = [(i, j, runs(line)) for i, t in enumerate(texts) for j, line in enumerate(t.split("\n")) if line]
+    linked = [(a, b) for a, (_, _, x) in enumerate(lines) for b, (_, _, y) in enumerate(lines[:a]) if len(x & y) >= 0.8 * len(x | y)]
+    root = classes(range(len(lines)), linked)
+    gone = {lines[k][:2] for k in root if root[k] != k}
+    expected = {i: "\n".join(line for j, line in enumerate(t.split("\n")) if (i, j) not in gone) for i, t in enumerate(texts)}
+    docs = spark.createDataFrame([(i, t, 1, 2, 3) for i, t in enumerate(texts)], "doc_id long, text string, line_doc int, lines_out int, n_removed int")
+    found = dedupe_lines(docs).collect()
+    assert {r.doc_id: r.text for r in found} == expected
+    assert all((r.line_doc, r.lines_out) == (1, 2) for r in found) and sum(r.n_removed for r in found) == len(gone)
+
+
+def test_rows_left_keep_a_users_columns(spark):
+    docs = spark.createDataFrame([(i, i, i) for i in range(5)] + [(None, 7, 7)], "doc_id long, maybe int, GONE int")
+    left = without(docs, docs.select("doc_id").where("doc_id IN (1, 3)"))
+    assert left.columns == docs.columns and {tuple(r) for r in left.collect()} == {(0, 0, 0), (2, 2, 2), (4, 4, 4), (None, 7, 7)}
+
+
 def test_lines_keep_their_first_copy(docs, texts):
     rows = {r.doc_id: r for r in dedupe_lines(docs).collect() if r.doc_id is not None}
     assert rows[30].text == "" and rows[30].n_removed == 1
