@@ -123,3 +123,30 @@ def test_history_report_texts(spark):
     r = Q.history_report(hist).collect()[0]
     assert (r.time_text, r.label, r.tag, r.amount_text, r.balance_text) == (
         "01/07/2024, 13:00:00", "Consulta", "saldo", "-", "1000.50")
+
+
+def test_deposits_and_inquiries_on_a_small_store(spark):
+    store = spark.createDataFrame([("1", Decimal("10.00")), ("2", Decimal("0.00")), ("3", Decimal("-4.50"))], "account string, balance decimal(18,2)")
+    cleaned = Q.clean_requests(raw(spark, [
+        (" 1 ", "deposit", "2.50"), ("1", "DEPOSITO", "0.005"), ("01", "deposit", "7"), ("1", "withdrawal", "3"), ("2", "deposit", "-1"),
+        ("2", "SALDO", "x"), ("9", "inquiry", None), ("3", "inquiry", None), (" ", "inquiry", None), ("01", "SALDO", None)]))
+    deposits = {r.account: (r.balance, r.n_deposits) for r in Q.apply_deposits(store, cleaned).collect()}
+    assert deposits == {"1": (Decimal("12.51"), 2), "01": (Decimal("7.00"), 1), "2": (Decimal("0.00"), 0), "3": (Decimal("-4.50"), 0)}
+    answers = {r.seq: (r.account, r.status, r.balance) for r in Q.balance_inquiry(store, cleaned).collect()}
+    assert answers == {6: ("2", "ok", Decimal("0.00")), 7: ("9", "unknown_account", None), 8: ("3", "ok", Decimal("-4.50")),
+                       10: ("01", "unknown_account", None)}
+
+
+def test_deposits_and_inquiries_equal_a_plain_pass(spark, odd_dir):
+    store = {r.account: r.balance for r in jobs.current_balances(spark, odd_dir).collect()}
+    requests = jobs.clean_requests(spark, odd_dir).collect()
+    totals, counts = dict(store), dict.fromkeys(store, 0)
+    for r in requests:
+        if r.op == "deposit" and r.status == "ok":
+            totals[r.account] = totals.get(r.account, Decimal(0)) + r.amount
+            counts[r.account] = counts.get(r.account, 0) + 1
+    found = {r.account: (r.balance, r.n_deposits) for r in jobs.apply_deposits(spark, odd_dir).collect()}
+    assert found == {a: (totals[a], counts[a]) for a in totals}
+    answers = {r.seq: (r.account, r.status, r.balance) for r in jobs.balance_inquiry(spark, odd_dir).collect()}
+    assert answers == {r.seq: (r.account, "ok" if r.account in store else "unknown_account", store.get(r.account))
+                       for r in requests if r.op == "inquiry" and r.account is not None}
