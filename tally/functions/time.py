@@ -36,6 +36,11 @@ def epoch_second(c: Column) -> Column:
     return F.floor(micros / F.lit(1_000_000))
 
 
+def cut_to_second(c: Column) -> Column:
+    """The same time without its fraction of a second."""
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c))
+
+
 def hour_bucket(c: Column) -> Column:
     """Hour number of a time, the unit a busy account's ordered scans are split into."""
     micros = _micros(c)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions.time import ntz_literal
 from tally.functions.money import LEDGER_TYPES
-from tally.operators.prefix import running_max_before
+from tally.operators.prefix import running_max_before, running_sums
 
 # Ids per block when an account's rows are scanned in id order; a busy account
 # is split into one task per block.
@@ -150,3 +151,24 @@ def quality_summary(accounts: DataFrame, tx: DataFrame, audit: DataFrame) -> Dat
         F.when(F.col("n_distinct") == 1, "copies").otherwise("conflicting").alias("outcome"))
     return statuses.unionByName(repeats).groupBy("table_name", "check_name", "outcome").agg(
         F.count("*").alias("n"))
+
+
+def unusual_amounts(ledger: DataFrame, factor: int | Decimal = 100, min_rows: int = 5) -> DataFrame:
+    """Ledger rows at least ``factor`` times above or below the median amount of their account and type.
+
+    The median is the smallest amount that at least half of the rows do not exceed; accounts with fewer than ``min_rows``
+    rows of a type are left out. It is read off counts per different amount, summed in ranges of a thousand, so a busy
+    account is counted by many tasks. The ledger then meets only the unusual amounts, which are few.
+    """
+    if factor <= 0:
+        raise ValueError("factor must be above 0")
+    key = ["account_id", "type"]
+    counts = ledger.groupBy(*key, "amount").agg(F.count("*").alias("_n"))
+    ranked = running_sums(counts, key, F.floor(F.col("amount") / 1000).cast("long"), [F.col("amount").asc()],
+                          {"_upto": F.col("_n")}, with_key_totals=True).where(F.col("_upto_key_total") >= min_rows)
+    usual = ranked.where("2 * _upto >= _upto_key_total").groupBy(*key).agg(
+        F.min("amount").alias("usual_amount"), F.first("_upto_key_total").alias("n_rows"))
+    times = F.lit(Decimal(factor))
+    far = (F.col("amount") >= F.col("usual_amount") * times) | (F.col("amount") * times <= F.col("usual_amount"))
+    unusual = counts.drop("_n").join(usual, key).where(far)
+    return ledger.join(unusual, [*key, "amount"]).select(*ledger.columns, "usual_amount", "n_rows")

@@ -196,6 +196,33 @@ def daily_closing_balances(ledger: DataFrame) -> DataFrame:
                        "n_rows")
 
 
+def daily_bank_position(ledger: DataFrame) -> DataFrame:
+    """Money held by the whole bank at the end of every day, that day's flows, and its overdrawn accounts.
+
+    Days without activity are included, from the first to the last day with any. Each account tells only on its active days
+    how it changed the number and sum of overdrawn balances, so idle accounts cost nothing; the running sums over the days
+    work on one row a day.
+    """
+    days = (ledger.where(F.col("created_at").isNotNull()).groupBy("account_id", utc_day(F.col("created_at")).alias("day"))
+            .agg(_sum0(_dep()).alias("deposits"), _sum0(_wdr()).alias("withdrawals")))
+    account = Window.partitionBy("account_id").orderBy("day")
+    overdrawn = F.least("_closing", zero())
+    before = F.lag("_overdrawn", 1, 0).over(account)
+    changes = (days.withColumn("_closing", total(F.sum(F.col("deposits") - F.col("withdrawals")).over(account)))
+               .withColumn("_overdrawn", overdrawn)
+               .withColumn("_more", (F.col("_overdrawn") < 0).cast("int") - (before < 0).cast("int"))
+               .withColumn("_deeper", F.col("_overdrawn") - before))
+    active = changes.groupBy("day").agg(*[F.sum(c).alias(c) for c in ("deposits", "withdrawals", "_more", "_deeper")])
+    calendar = active.agg(F.min("day").alias("_a"), F.max("day").alias("_b")).where("_a IS NOT NULL").select(
+        F.explode(F.sequence("_a", "_b")).alias("day"))
+    flows = calendar.join(active, "day", "left").fillna(0)
+    so_far = Window.orderBy("day")
+    return flows.select(
+        "day", total("deposits").alias("deposits"), total("withdrawals").alias("withdrawals"),
+        total(F.sum(F.col("deposits") - F.col("withdrawals")).over(so_far)).alias("total_balance"),
+        F.sum("_more").over(so_far).alias("n_overdrawn"), total(F.sum("_deeper").over(so_far)).alias("overdrawn_total"))
+
+
 def on_day(day: dt.date) -> Column:
     """Posted on one UTC day, as a half-open time range (pushed to the scan, prunes partitions)."""
     start = dt.datetime.combine(day, dt.time())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tally.operators import quality as Q
 from tally.operators import sketches as S
 from tally.operators.ledger import ledger_rows
+from tally.operators.names import suggest_names
 from tally.plans.statements import LEDGER_CTE
 from tally.sources.tables import read_table
 
@@ -171,3 +172,21 @@ WITH v AS (
 )
 SELECT table_name, check_name, outcome, COUNT(*) AS n FROM v GROUP BY ALL
 """
+
+
+def unusual_amounts(spark: SparkSession, data_dir: str, factor: int = 100, min_rows: int = 5) -> DataFrame:
+    """Likely keying mistakes, such as a lost decimal point: amounts far from what their account usually moves."""
+    return Q.unusual_amounts(_ledger(spark, data_dir), factor, min_rows)
+
+
+UNUSUAL_AMOUNTS_SQL = LEDGER_CTE + """
+, m AS (SELECT account_id, type, quantile_disc(amount, 0.5) AS usual_amount, COUNT(*) AS n_rows FROM ledger GROUP BY ALL)
+SELECT id, account_id, type, amount, description, created_at, usual_amount, n_rows
+FROM ledger JOIN m USING (account_id, type)
+WHERE n_rows >= 5 AND (amount >= 100 * usual_amount OR 100 * amount <= usual_amount)
+"""
+
+
+def suggest_account_names(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """For every posting name that no account carries, the account names it may mean."""
+    return suggest_names(read_table(spark, data_dir, "named_postings"), read_table(spark, data_dir, "accounts"), max_distance)

@@ -331,3 +331,20 @@ WITH acc AS (SELECT DISTINCT id, name FROM accounts WHERE name IS NOT NULL)
 SELECT name, COUNT(*) AS n_accounts, MIN(id) AS lowest_id, list_sort(list(id)) AS ids
 FROM acc GROUP BY name HAVING COUNT(*) >= 2
 """
+
+
+def daily_bank_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.daily_bank_position(_ledger(spark, data_dir))
+
+
+DAILY_BANK_POSITION_SQL = LEDGER_CTE + f"""
+, s AS (SELECT account_id, CAST(created_at AS DATE) AS day, type, amount, {SIGNED} AS v FROM ledger WHERE created_at IS NOT NULL),
+days AS (SELECT CAST(UNNEST(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS DATE) AS day FROM s),
+held AS (SELECT days.day, account_id, SUM(v) AS balance FROM days JOIN s ON s.day <= days.day GROUP BY ALL)
+SELECT day,
+  CAST(COALESCE((SELECT SUM(amount) FROM s WHERE s.day = held.day AND type = 'deposit'), 0) AS DECIMAL(28,2)) AS deposits,
+  CAST(COALESCE((SELECT SUM(amount) FROM s WHERE s.day = held.day AND type = 'withdrawal'), 0) AS DECIMAL(28,2)) AS withdrawals,
+  CAST(SUM(balance) AS DECIMAL(28,2)) AS total_balance, COUNT(*) FILTER (balance < 0) AS n_overdrawn,
+  CAST(COALESCE(SUM(balance) FILTER (balance < 0), 0) AS DECIMAL(28,2)) AS overdrawn_total
+FROM held GROUP BY day
+"""

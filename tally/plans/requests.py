@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.functions.money import DEPOSIT, WITHDRAWAL
+from tally.functions.time import utc_now
 from tally.operators import requests as Q
+from tally.operators.prefix import running_sums, text_ranks
 from tally.session import new_run_dir
 from tally.sources import balance_maps as B
-from tally.sources.tables import read_table
+from tally.sources.tables import read_ledger, read_table, write_table, write_transactions
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +83,52 @@ def settle_request_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     return settled.select("seq", "account", "op", "amount", "status", "balance_after")
 
 
+def migrate_balance_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Move the saved balance store and its request log into the ledger; return the posted entries.
+
+    Every account text of the store, and every one that a deposit of the log creates, opens a ledger account of that name,
+    numbered after all ids in use. Each balance other than 0 becomes an opening entry, dated by the save it comes from; the
+    settled deposits and withdrawals follow in ``seq`` order under their own times. Writes the accounts with the new ones
+    added, the new ledger rows, and an INSERT audit row for each.
+    """
+    accounts, tx, audit = read_ledger(spark, data_dir)
+    out = out_dir or new_run_dir(spark, "migrate_balance_store")
+    write_table(_store(spark, data_dir).select("account", "balance", "saved_at"), f"{out}/opening")
+    store = spark.read.parquet(f"{out}/opening")
+    write_table(Q.settle_requests(_cleaned(spark, data_dir), store), f"{out}/settled")
+    moves = spark.read.parquet(f"{out}/settled").where("status = 'ok' AND op IN ('deposit', 'withdrawal')")
+
+    def last(*columns: tuple[DataFrame, str]) -> Column:
+        return F.greatest(F.lit(0), *[table.select(F.max(c)).scalar() for table, c in columns])
+
+    last_account = last((accounts, "id"), (tx, "account_id"), (audit, "account_id"))
+    names = store.select("account").union(moves.select("account")).distinct()
+    write_table(text_ranks(names, "account", "_n").select(
+        "account", (last_account + F.col("_n")).cast("long").alias("account_id")), f"{out}/opened")
+    opened = spark.read.parquet(f"{out}/opened")
+    write_table(accounts.unionByName(opened.select(F.col("account_id").alias("id"), F.col("account").alias("name"), utc_now().alias("created_at"))),
+                f"{out}/accounts", ["id"])
+
+    openings = store.where("balance != 0").select(
+        "account", F.lit(None).cast("long").alias("seq"), F.when(F.col("balance") > 0, DEPOSIT).otherwise(WITHDRAWAL).alias("type"),
+        F.abs("balance").cast("decimal(18,2)").alias("amount"), F.col("balance").cast("decimal(28,2)").alias("balance_after"),
+        F.col("saved_at").alias("created_at"))
+    entries = openings.unionByName(moves.select("account", "seq", F.col("op").alias("type"), "amount", "balance_after", F.col("ts").alias("created_at")))
+    # Blocks of opening entries, by account, come before all blocks of requests.
+    block = F.coalesce(F.shiftright("seq", 16), F.shiftright("account_id", 16) - F.lit(1 << 62))
+    numbered = running_sums(entries.join(opened, "account").withColumn("_all", F.lit(0)), "_all", block,
+                            [F.col("seq").asc_nulls_first(), F.col("account_id").asc()], {"_n": F.lit(1)})
+    last_tx = last((tx, "id"), (audit, "tx_id"))
+    write_table(numbered.select((last_tx + F.col("_n")).cast("long").alias("tx_id"), (last((audit, "id")) + F.col("_n")).cast("long").alias("audit_id"),
+                                "account_id", "account", "seq", "type", "amount", "balance_after", "created_at"), f"{out}/entries")
+    posted = spark.read.parquet(f"{out}/entries")
+    row = ["account_id", "type", "amount", F.lit(None).cast("string").alias("description")]
+    write_transactions(posted.select(F.col("tx_id").alias("id"), *row, "created_at"), f"{out}/ledger_appended")
+    write_table(posted.select(F.col("audit_id").alias("id"), "tx_id", *row, F.lit("INSERT").alias("action"), utc_now().alias("created_at")),
+                f"{out}/audit_appended")
+    return posted.select("tx_id", "account_id", "account", "seq", "type", "amount", "balance_after")
+
+
 def operation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.operation_history(settled_requests(spark, data_dir))
 

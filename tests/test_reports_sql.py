@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same, duck
-from tally.plans import quality, reports
+from tally.plans import quality, reports, trail
 
 CASES = [
     (reports.account_balances, reports.ACCOUNT_BALANCES_SQL),
@@ -28,6 +28,10 @@ CASES = [
     (reports.first_overdraft_point, reports.FIRST_OVERDRAFT_POINT_SQL),
     (reports.top_accounts_by_volume, reports.TOP_ACCOUNTS_BY_VOLUME_SQL),
     (reports.shared_account_names, reports.SHARED_ACCOUNT_NAMES_SQL),
+    (reports.daily_bank_position, reports.DAILY_BANK_POSITION_SQL),
+    (quality.unusual_amounts, quality.UNUSUAL_AMOUNTS_SQL),
+    (trail.rewind_ledger, trail.REWIND_LEDGER_SQL),
+    (trail.complete_audit_trail, trail.COMPLETE_AUDIT_TRAIL_SQL),
     (quality.validate_accounts, quality.VALIDATE_ACCOUNTS_SQL),
     (quality.validate_transactions, quality.VALIDATE_TRANSACTIONS_SQL),
     (quality.validate_audit, quality.VALIDATE_AUDIT_SQL),
