@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 SHORT = 32
+#: Up to this many posting names to look for, their keys (some hundred each) are sent to the tasks that hold the account
+#: names, so the far more numerous keys of those never move. Beyond it both sides are shuffled on the key.
+MOST_SENT = 1000
 
 
 @F.pandas_udf(StringType())
@@ -78,9 +81,12 @@ def suggest_names(postings: DataFrame, accounts: DataFrame, max_distance: int =
     carried = carried.withColumn("found", fold_name("candidate_name"))
 
     asked, found = wanted.select("asked").distinct(), carried.select("found").distinct()
-    met = (asked.select("asked", F.explode(_posting_keys(F.col("asked"), max_distance)).alias("key"))
-           .join(found.select("found", F.explode(_account_keys(F.col("found"), max_distance)).alias("key")), "key")
-           .select("asked", "found").distinct())
+    def keyed(names: DataFrame, keys: Column) -> DataFrame:
+        return names.select("*", F.explode(F.transform(keys, lambda k: F.xxhash64(k))).alias("key"))
+
+    sought = keyed(asked, _posting_keys(F.col("asked"), max_distance))
+    sought = F.broadcast(sought) if asked.count() <= MOST_SENT else sought
+    met = keyed(found, _account_keys(F.col("found"), max_distance)).join(sought, "key").select("asked", "found").distinct()
     near = met.withColumn("distance", F.levenshtein("asked", "found", max_distance)).where("distance >= 0")
     nearest = near.join(near.groupBy("asked").agg(F.min("distance").alias("distance")), ["asked", "distance"])
     return wanted.join(nearest.join(carried, "found"), "asked", "left").select(

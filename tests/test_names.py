@@ -30,8 +30,9 @@ def misspelt(rng, name, n):
     return name
 
 
-@pytest.mark.parametrize("distance", [0, 1, 2, 3])
-def test_suggestions_equal_a_comparison_of_all_pairs(spark, distance):
+@pytest.mark.parametrize("distance, most_sent", [(0, 1000), (1, 1000), (2, 1000), (2, 0), (3, 0)])
+def test_suggestions_equal_a_comparison_of_all_pairs(spark, monkeypatch, distance, most_sent):
+    monkeypatch.setattr("tally.operators.names.MOST_SENT", most_sent)
     rng = random.Random(distance)
     # Made-up names: short ones, ones around the length at which the search changes its method, and long ones.
     names = ["", "a", "Zé", "Ana", "Conta Saúde", "CONTA SAUDE", "conta  saude", "日本 銀行", "💶💶"]
