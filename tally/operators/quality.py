@@ -157,14 +157,14 @@ def unusual_amounts(ledger: DataFrame, factor: int | Decimal = 100, min_rows: in
     """Ledger rows at least ``factor`` times above or below the median amount of their account and type.
 
     The median is the smallest amount that at least half of the rows do not exceed; accounts with fewer than ``min_rows``
-    rows of a type are left out. It is read off counts per different amount, summed in ranges of a thousand, so a busy
+    rows of a type are left out. It is read off counts per different amount, summed in ranges of a hundred, so a busy
     account is counted by many tasks. The ledger then meets only the unusual amounts, which are few.
     """
     if factor <= 0:
         raise ValueError("factor must be above 0")
     key = ["account_id", "type"]
     counts = ledger.groupBy(*key, "amount").agg(F.count("*").alias("_n"))
-    ranked = running_sums(counts, key, F.floor(F.col("amount") / 1000).cast("long"), [F.col("amount").asc()],
+    ranked = running_sums(counts, key, F.floor(F.col("amount") / 100).cast("long"), [F.col("amount").asc()],
                           {"_upto": F.col("_n")}, with_key_totals=True).where(F.col("_upto_key_total") >= min_rows)
     usual = ranked.where("2 * _upto >= _upto_key_total").groupBy(*key).agg(
         F.min("amount").alias("usual_amount"), F.first("_upto_key_total").alias("n_rows"))
