@@ -12,6 +12,7 @@ from tally.llm.line_dedup import dedupe_lines
 from tally.llm.membership import without
 from tally.llm.near_documents import near_duplicate_documents
 from tally.llm.repeats import remove_repeats
+from tally.llm.similarity import similar_classes
 
 
 def grams(text, n=5):
@@ -66,6 +67,15 @@ def test_members_of_one_chunk_are_counted_once(spark, monkeypatch):
     assert {(r.doc_id // 2 * 2, r.class_id, r.n_links) for r in found} == {(2 * i, 2 * i, 1) for i in range(20)}
 
 
+def test_small_groups_of_texts_are_compared_apart(spark):
+    """Texts of many groups meet in few calls; only those of one group are compared."""
+    letters = lambda texts: [np.unique(np.frombuffer(t.encode(), np.uint8)).astype(np.uint64) for t in texts.to_pylist()]
+    rows = [(3 * g + k, 3 * g, 5, text) for g in range(100) for k, text in enumerate(["abcde", "edcba", "vwxyz"])]
+    found = similar_classes(spark.createDataFrame(rows, "id long, component long, n_grams long, grams string"), 0.8, letters).collect()
+    assert {(r.id, r["class"], r.n_links) for r in found} == {
+        (3 * g + k, 3 * g + c, n) for g in range(100) for k, c, n in [(0, 0, 1), (1, 0, 1), (2, 2, 0)]}
+
+
 def test_line_dedup_equals_all_pairs(spark):
     """Made-up documents of shared lines, some with a letter changed, against every pair of lines."""
     rng = random.Random(10)
