@@ -5,12 +5,13 @@ from decimal import Decimal
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import models
 from tally.operators import posting as P
 from tally.operators.ledger import ledger_rows
 from tally.plans import posting as jobs
-from tally.schemas import ACCOUNTS, POSTINGS, TRANSACTIONS
+from tally.schemas import ACCOUNTS, NAMED_POSTINGS, POSTINGS, TRANSACTIONS
 from tally.sources.tables import read_table
 
 
@@ -154,3 +155,19 @@ def test_components_follow_shared_batches(spark):
 
 def test_postings_read_with_declared_schema(spark, small_dir):
     assert read_table(spark, small_dir, "postings").schema == POSTINGS
+
+
+def test_accounts_of_one_name_are_decided_together(spark, monkeypatch):
+    """One decision per posting, however many accounts carry its name; the first account without funds stops the batch."""
+    t = dt.datetime(2024, 1, 1)
+    accounts = _df(spark, [(i, "X", t) for i in range(1, 41)] + [(50, "Y", t)], ACCOUNTS)
+    opening = _df(spark, [(i, Decimal(30 if i == 7 else 10 if i == 9 else 100)) for i in range(1, 41)], "account_id long, opening_balance decimal(28,2)")
+    named = _df(spark, [(1, 1, "X", "withdrawal", Decimal("40"), None), (2, 2, "X", "deposit", Decimal("30"), None), (3, 2, "Y", "deposit", Decimal("1"), None),
+                        (4, 3, "Y", "deposit", Decimal("1"), None), (5, 3, "X", "withdrawal", Decimal("40"), None)], NAMED_POSTINGS)
+    decided, whole = [], P.post_batches
+    monkeypatch.setattr(P, "post_batches", lambda rows, balances: decided.append(rows.count()) or whole(rows, balances))
+    got = {(r.seq, r.account_id): (r.status, r.tx_id, r.balance_after) for r in P.post_named_batches(named, accounts, opening, F.lit(500)).collect()}
+    assert decided == [5] and len(got) == 122
+    assert {k for k, v in got.items() if v[0] == "insufficient_funds"} == {(1, 7)} and got[1, 9] == ("batch_aborted", None, None)
+    assert got[2, 9] == ("ok", 509, Decimal("40.00")) and got[3, 50] == ("ok", 541, Decimal("1.00"))
+    assert got[4, 50] == ("ok", 542, Decimal("2.00")) and got[5, 9] == ("ok", 551, Decimal("0.00"))
