@@ -32,10 +32,10 @@ def export_account_documents(spark: SparkSession, data_dir: str, out_dir: str |
     accounts = read_table(spark, data_dir, "accounts")
     ledger = ledger_rows(read_table(spark, data_dir, "account_transactions"))
     out = out_dir or new_run_dir(spark, "export_account_documents")
-    D.export_account_documents(accounts, ledger).write.mode("overwrite").parquet(f"{out}/documents")
-    docs = spark.read.parquet(f"{out}/documents")
-    D.write_account_documents(docs, f"{out}/files")
-    return docs
+    write_table(D.document_parts(accounts, ledger), f"{out}/documents")
+    parts = spark.read.parquet(f"{out}/documents")
+    D.write_account_documents(parts, f"{out}/files")
+    return D.whole_documents(parts)
 
 
 def migrate_account_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,16 +9,25 @@ each row, so checking a document needs no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from zlib import crc32
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.functions.time import epoch_second, iso_utc_millis
+from tally.llm.storage import open_store, stored
 from tally.sources.balance_maps import variant_number
 
 # Entry type words of the document format and the ledger type each stands for.
 DOC_TYPES = {"deposito": "deposit", "levantamento": "withdrawal"}
 _ISO_MILLIS = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
 _MIN_LONG = -(2**63)
+_PART_SECONDS = 30 * 86_400
+# Folders that hold a table's documents: file systems are slow, or refuse, to keep millions of files in one.
+FOLDERS = 1000
 
 
 def _parse(content: Column) -> Column:
@@ -129,48 +138,88 @@ def document_balance_check(docs: DataFrame) -> DataFrame:
                       status.alias("status"))
 
 
-def export_account_documents(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One JSON document per account with ledger rows: balance and history newest first.
+def document_parts(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The JSON documents of all accounts with ledger rows, in parts: ``file_name``, ``part`` and ``content``.
 
-    The document is the format's unit, so each account's history is gathered
-    into its own row; the balance is summed in the same aggregation.
+    A document is its parts' content in the order of ``part``: balance and history, newest first. A part holds the rows of
+    thirty days, so the long history of a busy account is put into text by many tasks.
     """
     known = accounts.select(F.col("id").alias("account_id")).distinct()
     rows = ledger.join(known, "account_id", "left_semi")
-    entry = F.struct(
-        F.coalesce(epoch_second(F.col("created_at")), F.lit(_MIN_LONG)).alias("k1"), F.col("id").alias("k2"),
+    second = F.coalesce(epoch_second(F.col("created_at")), F.lit(_MIN_LONG))
+    entry = F.to_json(F.struct(
         F.col("id").cast("string").alias("id"), iso_utc_millis(F.col("created_at")).alias("data"),
         F.when(F.col("type") == "deposit", "deposito").otherwise("levantamento").alias("tipo"),
-        F.col("amount").cast("decimal(18,2)").alias("valor"), F.col("description").alias("descricao"))
+        F.col("amount").cast("decimal(18,2)").alias("valor"), F.col("description").alias("descricao")), {"ignoreNullFields": "false"})
     signed = F.when(F.col("type") == "deposit", F.col("amount")).otherwise(-F.col("amount"))
-    grouped = rows.groupBy("account_id").agg(F.sum(signed).cast("decimal(28,2)").alias("saldo"),
-                                             F.sort_array(F.collect_list(entry), asc=False).alias("_es"))
-    history = F.transform("_es", lambda e: F.struct(e["id"].alias("id"), e["data"].alias("data"),
-                                                    e["tipo"].alias("tipo"), e["valor"].alias("valor"),
-                                                    e["descricao"].alias("descricao")))
-    doc = F.struct(F.col("saldo"), history.alias("historico"))
-    return grouped.select(F.concat(F.lit("conta_"), F.col("account_id").cast("string"), F.lit(".json"))
-                          .alias("file_name"),
-                          F.to_json(doc, {"ignoreNullFields": "false"}).alias("content"))
+    parts = stored(rows.groupBy("account_id", (-F.floor(second / F.lit(_PART_SECONDS))).alias("part")).agg(
+        F.sum(signed).alias("_moved"),
+        F.sort_array(F.collect_list(F.struct(second.alias("k1"), F.col("id").alias("k2"), entry.alias("text"))), asc=False).alias("_es"))
+        .select("account_id", "part", "_moved", F.concat_ws(",", F.col("_es.text")).alias("_text")), "document-parts")
+    whole = parts.groupBy("account_id").agg(F.sum("_moved").cast("decimal(28,2)").cast("string").alias("_saldo"),
+                                            F.min("part").alias("_first"), F.max("part").alias("_last"))
+    start = F.when(F.col("part") == F.col("_first"), F.concat(F.lit('{"saldo":'), "_saldo", F.lit(',"historico":['))).otherwise(",")
+    end = F.when(F.col("part") == F.col("_last"), "]}").otherwise("")
+    return parts.join(whole, "account_id").select(
+        F.concat(F.lit("conta_"), F.col("account_id").cast("string"), F.lit(".json")).alias("file_name"), "part",
+        F.concat(start, "_text", end).alias("content"))
+
+
+def whole_documents(parts: DataFrame) -> DataFrame:
+    """One row per document, ``file_name`` and ``content``, from its parts."""
+    grouped = parts.groupBy("file_name").agg(F.sort_array(F.collect_list(F.struct("part", "content"))).alias("_parts"))
+    return grouped.select("file_name", F.concat_ws("", F.col("_parts.content")).alias("content"))
+
+
+def export_account_documents(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """One JSON document per account with ledger rows: balance and history newest first."""
+    return whole_documents(document_parts(accounts, ledger))
 
 
 def write_account_documents(docs: DataFrame, path: str) -> None:
-    """Write each document as its own text file, in a folder named by its file name.
+    """Write each document as its own text file under its file name, in one of ``FOLDERS`` folders.
 
-    Writing a file per account is file-creation bound rather than byte bound,
-    so the rows are spread over a fixed number of tasks (a count the adaptive
-    planner keeps) instead of the few that their byte size would suggest.
+    ``docs`` has ``file_name`` and ``content``, and ``part`` where a document comes in parts. These are written one after
+    another, so no task holds a long document. A file gets its name when it is complete.
     """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = open_store(path)
+        attempt, made = TaskContext.get().taskAttemptId(), set()
+        name = file = target = None
+        names = []
+
+        def close() -> None:
+            if file is not None:
+                file.close()
+                store.move(f"{target}-{attempt}", target)
+                names.append(name)
+
+        for batch in batches:
+            for next_name, content in zip(batch.column("file_name").to_pylist(), batch.column("content")):
+                if next_name != name:
+                    close()
+                    name, folder = next_name, f"{root}/{crc32(next_name.encode()) % FOLDERS:03d}"
+                    if folder not in made:
+                        store.create_dir(folder, recursive=True)
+                        made.add(folder)
+                    target = f"{folder}/{name}"
+                    file = store.open_output_stream(f"{target}-{attempt}", compression=None)
+                file.write(content.as_buffer())
+        close()
+        yield pa.record_batch([pa.array(names, pa.string())], names=["file_name"])
+
+    parts = docs if "part" in docs.columns else docs.withColumn("part", F.lit(0))
     tasks = docs.sparkSession.sparkContext.defaultParallelism * 4
-    docs.repartition(tasks, "file_name").write.mode("overwrite").partitionBy("file_name").text(path)
+    ordered = parts.select("file_name", "part", F.coalesce("content", F.lit("")).alias("content")).repartition(tasks, "file_name")
+    stored(ordered.sortWithinPartitions("file_name", "part").mapInArrow(write, "file_name string"), "written-documents")
 
 
 def read_document_files(spark, folder: str) -> DataFrame:
     """A folder of account JSON files as ``file_name, content`` rows.
 
     Each file is read whole (one row per file). Its document name is the file's
-    own name (``conta_<account>.json``), or, for files laid out by
-    ``write_account_documents``, the ``file_name=...`` folder holding it.
+    own name (``conta_<account>.json``), or, for files in a folder named
+    ``file_name=...``, the name given there.
     """
     files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(folder)
     from_folder = F.regexp_extract(F.col("_metadata.file_path"), r"file_name=([^/]+)/[^/]*$", 1)

@@ -83,3 +83,17 @@ def test_export_then_import_round_trip(spark, odd_dir):
         keys = [((rows[i].created_at.replace(microsecond=0) if rows[i].created_at else dt.datetime.min), i)
                 for i in ids]
         assert keys == sorted(keys, reverse=True)
+
+
+def test_a_long_history_is_written_in_parts(spark, tmp_path):
+    t = dt.datetime(2024, 1, 1)
+    times = [t + dt.timedelta(days=20 * i) for i in range(12)] + [None]
+    ledger = spark.createDataFrame([(i, 1, "deposit", Decimal("1.10"), 'a "b"', when) for i, when in enumerate(times)], TRANSACTIONS)
+    parts = D.document_parts(spark.createDataFrame([(1, "A", t)], ACCOUNTS), ledger)
+    assert parts.count() > 6
+    D.write_account_documents(parts, str(tmp_path / "files"))
+    for docs in (D.whole_documents(parts), D.read_document_files(spark, str(tmp_path / "files"))):
+        (row,) = docs.collect()
+        content = json.loads(row.content)
+        assert row.file_name == "conta_1.json" and content["saldo"] == 14.3
+        assert [e["id"] for e in content["historico"]] == [str(i) for i in [*reversed(range(12)), 12]]
