@@ -1,78 +1,43 @@
 """Settling the teller request log as a stream, with per-account state across restarts.
 
-Each micro-batch is cleaned with the batch expressions, left-joined to the
-static opening store, and grouped by account into ``applyInPandasWithState``.
-The state of an account is its balance and whether it exists; it never
-expires. Inside a group, rows are applied in ``seq`` order, so the result equals the
-batch settlement whatever the micro-batch boundaries. A row that arrives after
-later ones of its account were settled stops the stream. Requests that fail
-cleaning change no balance and go around the state.
+Each micro-batch is cleaned and settled as the batch job does it, on the balances that earlier batches left or, for an
+account that none has touched, on the opening store. These balances never expire, and rows are applied in ``seq`` order,
+so the result equals the batch settlement whatever the micro-batch boundaries. A row that arrives after later ones of its
+account were settled stops the stream. Requests that fail cleaning change no balance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tally.operators.requests import clean_requests, request_outcome_summary
+from tally.operators.requests import clean_requests, request_outcome_summary, settle_requests
+from tally.operators.scan import INSUFFICIENT, OK, UNKNOWN, from_cents, to_cents
 from tally.schemas import RAW_REQUESTS
-from tally.streaming.common import check_order, file_stream, read_stored, run_until_drained, write_batch
+from tally.streaming.balances import SavedBalances
+from tally.streaming.common import file_stream, read_stored, run_until_drained, write_batch
 
 SETTLED_SCHEMA = ("seq long, day date, account string, op string, amount decimal(18,2), status string, "
                   "balance_after decimal(28,2)")
-STATE_SCHEMA = "balance decimal(38,2), present boolean, last_seq long"
 SUMMARY_SCHEMA = "day date, op string, status string, n_requests long, n_accounts long, amount_total decimal(28,2)"
 _COLUMNS = ["seq", "day", "account", "op", "amount", "status", "balance_after"]
 
 
-def settle_group(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one account's new requests in seq order on top of its saved state."""
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values("seq")
-    if state.exists:
-        balance, present, last_seq = state.get
-        check_order(int(rows["seq"].iloc[0]), last_seq)
-    else:
-        opening = rows["_open"].iloc[0]
-        present = opening is not None and not pd.isna(opening)
-        balance = Decimal(opening) if present else Decimal(0)
-    statuses, balances = [], []
-    for status, op, amount in zip(rows["status"], rows["op"], rows["amount"]):
-        after = None
-        if status == "ok":
-            if op == "deposit":
-                balance += amount
-                present = True
-                after = balance
-            elif op == "withdrawal":
-                if present and balance >= amount:
-                    balance -= amount
-                    after = balance
-                else:
-                    status = "insufficient_funds"
-            elif present:
-                after = balance
-            else:
-                status = "unknown_account"
-        statuses.append(status)
-        balances.append(after)
-    state.update((balance, present, int(rows["seq"].iloc[-1])))
-    yield rows.assign(status=statuses, balance_after=balances)[_COLUMNS]
-
-
-def settled_stream(raw: DataFrame, store: DataFrame) -> DataFrame:
-    """Settled requests of a raw request stream, one row per request."""
-    cleaned = clean_requests(raw).withColumn("day", F.to_date("ts"))
-    opening = store.select("account", F.col("balance").alias("_open"))
-    joined = cleaned.where(F.col("status") == "ok").join(opening, "account", "left")
-    settled = joined.groupBy("account").applyInPandasWithState(
-        settle_group, SETTLED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    refused = cleaned.where(F.col("status") != "ok").withColumn("balance_after", F.lit(None).cast("decimal(28,2)"))
-    return settled.unionByName(refused.select(*_COLUMNS))
+def _settle_batch(spark: SparkSession, store: DataFrame, out: str, partition_by: list[str] | None = None):
+    """foreachBatch step: settle the new requests on the saved balances, append them to ``out``/settled, save the new balances."""
+    def step(batch: DataFrame, batch_id: int) -> DataFrame:
+        cleaned = clean_requests(batch)
+        good = cleaned.where(F.col("status") == "ok").select(F.col("account").alias("key"), F.col("seq").alias("order"))
+        saved = SavedBalances(spark, f"{out}/checkpoint/balances", "string", batch_id)
+        saved.check(good)
+        openings = saved.openings(store.select(F.col("account").alias("key"), to_cents(F.col("balance")).alias("cents")))
+        settled = settle_requests(cleaned, openings.select(F.col("key").alias("account"), from_cents(F.col("cents")).alias("balance")))
+        write_batch(settled.withColumn("day", F.to_date("ts")).select(*_COLUMNS), f"{out}/settled", batch_id, partition_by)
+        written = read_stored(spark, f"{out}/settled", f"{SETTLED_SCHEMA}, batch long").where(F.col("batch") == batch_id)
+        saved.save(written.where(F.col("status").isin(OK, INSUFFICIENT, UNKNOWN)).select(
+            F.col("account").alias("key"), F.col("seq").alias("order"), "status", to_cents(F.col("balance_after")).alias("cents")), openings)
+        return written
+    return step
 
 
 def stream_settle_requests(spark: SparkSession, source: str, store: DataFrame, out: str) -> DataFrame:
@@ -81,19 +46,18 @@ def stream_settle_requests(spark: SparkSession, source: str, store: DataFrame, o
     Progress and account state are checkpointed under ``out``/checkpoint, so a
     rerun resumes where the previous run stopped.
     """
-    settled = settled_stream(file_stream(spark, source, RAW_REQUESTS), store)
-    writer = settled.writeStream.format("parquet").option("path", f"{out}/settled").outputMode("append")
-    run_until_drained(writer, f"{out}/checkpoint")
+    settle = _settle_batch(spark, store, out)
+    requests = file_stream(spark, source, RAW_REQUESTS)
+    run_until_drained(requests.writeStream.foreachBatch(lambda batch, batch_id: settle(batch, batch_id) and None), f"{out}/checkpoint")
     return read_stored(spark, f"{out}/settled", SETTLED_SCHEMA).select("seq", "account", "op", "amount", "status", "balance_after")
 
 
-def _refresh_outcomes(spark: SparkSession, out: str):
-    """foreachBatch step: store the batch's settled rows, then recount only the days it touched."""
+def _refresh_outcomes(spark: SparkSession, store: DataFrame, out: str):
+    """foreachBatch step: settle the batch's requests, then recount only the days that they touched."""
+    settle = _settle_batch(spark, store, out, ["day"])
+
     def step(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch, f"{out}/settled", batch_id, ["day"])
-        days = [r.day for r in batch.select("day").distinct().collect()]
-        batch.unpersist()
+        days = [r.day for r in settle(batch, batch_id).select("day").distinct().collect()]
         touched = spark.read.parquet(f"{out}/settled").where(F.col("day").isin(days))
         summary = request_outcome_summary(touched.withColumn("ts", F.col("day")))
         (summary.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -103,7 +67,7 @@ def _refresh_outcomes(spark: SparkSession, out: str):
 
 def stream_request_outcomes(spark: SparkSession, source: str, store: DataFrame, out: str) -> DataFrame:
     """Live daily counts by operation and outcome, recomputed per touched day as requests settle."""
-    settled = settled_stream(file_stream(spark, source, RAW_REQUESTS), store)
-    run_until_drained(settled.writeStream.foreachBatch(_refresh_outcomes(spark, out)), f"{out}/checkpoint")
+    requests = file_stream(spark, source, RAW_REQUESTS)
+    run_until_drained(requests.writeStream.foreachBatch(_refresh_outcomes(spark, store, out)), f"{out}/checkpoint")
     return read_stored(spark, f"{out}/summary", SUMMARY_SCHEMA).select(
         "day", "op", "status", "n_requests", "n_accounts", "amount_total")

@@ -59,3 +59,11 @@ def test_feeds_without_bad_or_without_good_rows(spark, tmp_path, kind, n_good):
     assert [r.status for r in rows] == ["ok" if n_good else "invalid_type"]
     assert ST.stream_account_balances(spark, source, str(tmp_path / "b")).count() == n_good
     assert ST.stream_daily_totals(spark, source, str(tmp_path / "d")).count() == n_good
+
+
+def test_settlement_keeps_one_balance_per_account(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    put(spark, RAW_REQUESTS, [(i, T0, "77", "deposit", "2.00") for i in range(1, 9)] + [(9, T0, "78", "withdrawal", "1")], source, "a")
+    settle(spark, source, out)
+    kept = spark.read.parquet(f"{out}/checkpoint/balances").select("key", "cents", "last").collect()
+    assert {tuple(r) for r in kept} == {("77", 1600, 8), ("78", None, 9)}
