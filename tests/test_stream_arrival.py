@@ -67,3 +67,12 @@ def test_settlement_keeps_one_balance_per_account(spark, tmp_path):
     settle(spark, source, out)
     kept = spark.read.parquet(f"{out}/checkpoint/balances").select("key", "cents", "last").collect()
     assert {tuple(r) for r in kept} == {("77", 1600, 8), ("78", None, 9)}
+
+
+def test_outcomes_keep_one_balance_per_account(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    put(spark, RAW_REQUESTS, [(i, T0, "77", "deposit", "2.00") for i in range(1, 9)], source, "a")
+    store = spark.createDataFrame([("77", Decimal("1.00"))], "account string, balance decimal(18,2)")
+    (row,) = SR.stream_request_outcomes(spark, source, store, out).collect()
+    assert (row.n_requests, row.n_accounts, row.amount_total) == (8, 1, Decimal("16.00"))
+    assert [r.cents for r in spark.read.parquet(f"{out}/checkpoint/balances").collect()] == [1700]
