@@ -1,73 +1,42 @@
 """Deciding pending postings as a stream, each on its own, per account in seq order.
 
-The stream-time twin of ``tally.operators.posting.guard_withdrawals``: static
-rules come from a stream-static join with the accounts, opening balances from
-a static aggregate of the ledger, and each account's running balance is kept as
-``applyInPandasWithState`` state across micro-batches and restarts. Postings that
-fail a static rule change no balance and go around the state; a posting that
-arrives after later ones of its account were decided stops the stream.
+Each micro-batch is decided as ``tally.operators.posting.guard_withdrawals`` does it, on the balances that earlier batches
+left or, for an account that none has touched, on the sum of its ledger rows. Postings that fail a static rule change no
+balance; a posting that arrives after later ones of its account were decided stops the stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tally.operators.posting import opening_balances, with_static_status
+from tally.operators.posting import guard_checked, opening_balances, with_static_status
+from tally.operators.scan import INSUFFICIENT, OK, from_cents, to_cents
 from tally.schemas import POSTINGS
-from tally.streaming.common import check_order, file_stream, read_stored, run_until_drained
+from tally.streaming.balances import SavedBalances
+from tally.streaming.common import file_stream, read_stored, run_until_drained, write_batch
 
 DECIDED_SCHEMA = ("seq long, account_id long, type string, amount decimal(18,2), status string, "
                   "balance_after decimal(28,2)")
 _COLUMNS = ["seq", "account_id", "type", "amount", "status", "balance_after"]
 
 
-def guard_group(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decide one account's new postings in seq order on top of its saved balance."""
-    rows = pd.concat(list(pdfs), ignore_index=True).sort_values("seq")
-    if state.exists:
-        balance, last_seq = state.get
-        check_order(int(rows["seq"].iloc[0]), last_seq)
-    else:
-        opening = rows["_open"].iloc[0]
-        balance = Decimal(0) if opening is None or pd.isna(opening) else Decimal(opening)
-    statuses, balances = [], []
-    for status, kind, amount in zip(rows["status"], rows["type"], rows["amount"]):
-        after = None
-        if status == "ok":
-            if kind == "deposit":
-                balance += amount
-                after = balance
-            elif balance >= amount:
-                balance -= amount
-                after = balance
-            else:
-                status = "insufficient_funds"
-        statuses.append(status)
-        balances.append(after)
-    state.update((balance, int(rows["seq"].iloc[-1])))
-    yield rows.assign(status=statuses, balance_after=balances)[_COLUMNS]
-
-
-def guarded_stream(postings: DataFrame, accounts: DataFrame, ledger: DataFrame) -> DataFrame:
-    checked = with_static_status(postings, accounts)
-    opening = opening_balances(ledger).select("account_id", F.col("opening_balance").alias("_open"))
-    joined = checked.where(F.col("status") == "ok").join(opening, "account_id", "left")
-    decided = joined.groupBy("account_id").applyInPandasWithState(
-        guard_group, DECIDED_SCHEMA, "balance decimal(38,2), last_seq long", "append", GroupStateTimeout.NoTimeout)
-    refused = checked.where(F.col("status") != "ok").withColumn("balance_after", F.lit(None).cast("decimal(28,2)"))
-    return decided.unionByName(refused.select(*_COLUMNS))
-
-
 def stream_guard_withdrawals(spark: SparkSession, source: str, accounts: DataFrame, ledger: DataFrame,
                              out: str) -> DataFrame:
     """Run the guard over posting files under ``source`` into ``out``/decided; return the decisions."""
-    decided = guarded_stream(file_stream(spark, source, POSTINGS), accounts, ledger)
-    writer = decided.writeStream.format("parquet").option("path", f"{out}/decided").outputMode("append")
-    run_until_drained(writer, f"{out}/checkpoint")
+    store = opening_balances(ledger).select(F.col("account_id").alias("key"), to_cents(F.col("opening_balance")).alias("cents"))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        checked = with_static_status(batch, accounts)
+        good = checked.where(F.col("status") == "ok").select(F.col("account_id").alias("key"), F.col("seq").alias("order"))
+        saved = SavedBalances(spark, f"{out}/checkpoint/balances", "long", batch_id)
+        saved.check(good)
+        openings = saved.openings(store).checkpoint()
+        decided = guard_checked(checked, openings.select(F.col("key").alias("account_id"), from_cents(F.col("cents")).alias("opening_balance")))
+        write_batch(decided.select(*_COLUMNS), f"{out}/decided", batch_id)
+        written = read_stored(spark, f"{out}/decided", f"{DECIDED_SCHEMA}, batch long").where(F.col("batch") == batch_id)
+        saved.save(written.where(F.col("status").isin(OK, INSUFFICIENT)).select(
+            F.col("account_id").alias("key"), F.col("seq").alias("order"), "status", to_cents(F.col("balance_after")).alias("cents")), openings)
+
+    run_until_drained(file_stream(spark, source, POSTINGS).writeStream.foreachBatch(step), f"{out}/checkpoint")
     return read_stored(spark, f"{out}/decided", DECIDED_SCHEMA).select(*_COLUMNS)

@@ -6,7 +6,8 @@ from decimal import Decimal
 
 import pytest
 
-from tally.schemas import ACCOUNTS, RAW_REQUESTS, TRANSACTIONS
+from tally.schemas import ACCOUNTS, POSTINGS, RAW_REQUESTS, TRANSACTIONS
+from tally.streaming import postings as SP
 from tally.streaming import requests as SR
 from tally.streaming import transactions as ST
 
@@ -76,3 +77,13 @@ def test_outcomes_keep_one_balance_per_account(spark, tmp_path):
     (row,) = SR.stream_request_outcomes(spark, source, store, out).collect()
     assert (row.n_requests, row.n_accounts, row.amount_total) == (8, 1, Decimal("16.00"))
     assert [r.cents for r in spark.read.parquet(f"{out}/checkpoint/balances").collect()] == [1700]
+
+
+def test_decided_postings_keep_one_balance_per_account(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    put(spark, POSTINGS, [(i, i, 2, "deposit", Decimal("3.00"), None, T0) for i in range(1, 5)], source, "a")
+    accounts = spark.createDataFrame([(2, "Cais", T0)], ACCOUNTS)
+    ledger = spark.createDataFrame([(1, 2, "deposit", Decimal("5.00"), None, T0)], TRANSACTIONS)
+    got = {r.seq: r.balance_after for r in SP.stream_guard_withdrawals(spark, source, accounts, ledger, out).collect()}
+    assert got == {1: 8, 2: 11, 3: 14, 4: 17}
+    assert [(r.key, r.cents, r.last) for r in spark.read.parquet(f"{out}/checkpoint/balances").collect()] == [(2, 1700, 4)]
