@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 from tally.functions.money import LEDGER_TYPES
 from tally.schemas import TX_COLUMNS
 
+# Tasks for each shuffle partition of the session when whole ledger rows are compared.
+FINER = 4
+
 
 def unique_key_rows(df: DataFrame, key: str = "id", columns: list[str] | None = None) -> DataFrame:
     """Distinct rows of ``df`` whose key no other distinct row carries.
 
     One shuffle on the key moves each row once. Exact copies then meet in one
     task, as do the different rows of one key, so neither the hash distinct nor
-    the count per key shuffles again.
+    the count per key shuffles again. A task holds its distinct rows in memory, so
+    the rows are dealt to several times the session's shuffle partitions.
     """
-    rows = df.select(*(columns or df.columns)).repartition(F.col(key)).distinct()
+    tasks = FINER * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.select(*(columns or df.columns)).repartition(tasks, F.col(key)).distinct()
     n_rows = F.count(F.lit(1)).over(Window.partitionBy(key))
     return rows.withColumn("_n_rows", n_rows).where(F.col("_n_rows") == 1).drop("_n_rows")
 
