@@ -148,3 +148,11 @@ def test_repeats_match_a_scan_in_order(docs, texts):
 @pytest.mark.parametrize("job", [near_duplicate_documents, dedupe_lines, remove_repeats])
 def test_an_empty_table_gives_an_empty_result(docs, job):
     assert job(docs.limit(0)).count() == 0
+
+
+def test_few_candidates_need_no_filter(docs, monkeypatch):
+    from tally.llm import near_documents
+
+    monkeypatch.setattr(near_documents, "id_filter", None)
+    classes = {r.doc_id: r.class_id for r in near_documents.near_duplicate_documents(docs).collect()}
+    assert classes[30] == classes[31] == 0 and classes[32] == 3
