@@ -171,3 +171,19 @@ def test_accounts_of_one_name_are_decided_together(spark, monkeypatch):
     assert {k for k, v in got.items() if v[0] == "insufficient_funds"} == {(1, 7)} and got[1, 9] == ("batch_aborted", None, None)
     assert got[2, 9] == ("ok", 509, Decimal("40.00")) and got[3, 50] == ("ok", 541, Decimal("1.00"))
     assert got[4, 50] == ("ok", 542, Decimal("2.00")) and got[5, 9] == ("ok", 551, Decimal("0.00"))
+
+
+def test_opening_balances_are_computed_once(spark):
+    """The ledger behind the balances is large, and many steps of the decision read them."""
+    candidates = spark.createDataFrame([(1, 1, 1, "withdrawal", Decimal("40"), "ok"), (2, 1, 2, "deposit", Decimal("5"), "ok"), (3, 2, 2, "withdrawal", Decimal("9"), "ok")],
+                                       "seq long, batch_id long, account_id long, type string, amount decimal(18,2), status string")
+    opening = spark.createDataFrame([(1, Decimal(50)), (2, Decimal(3))], "account_id long, opening_balance decimal(28,2)")
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    got = {r.seq: r.status for r in P.post_batches(candidates, opening.mapInPandas(count, opening.schema)).collect()}
+    assert got == {1: "ok", 2: "ok", 3: "insufficient_funds"} and computed.value == 2
