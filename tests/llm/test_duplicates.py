@@ -156,3 +156,17 @@ def test_few_candidates_need_no_filter(docs, monkeypatch):
     monkeypatch.setattr(near_documents, "id_filter", None)
     classes = {r.doc_id: r.class_id for r in near_documents.near_duplicate_documents(docs).collect()}
     assert classes[30] == classes[31] == 0 and classes[32] == 3
+
+
+def test_keys_of_lines_are_made_and_dealt_in_one_python_step(docs, monkeypatch):
+    from tally.llm import line_dedup
+
+    plans = []
+
+    def components(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return connected_components(links)
+
+    monkeypatch.setattr(line_dedup, "connected_components", components)
+    line_dedup.dedupe_lines(docs)
+    assert [plan.count("MapInArrow") for plan in plans] == [1]
