@@ -4,10 +4,11 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tally.llm.components import connected_components
-from tally.llm.hashing import band_count, band_keys
+from tally.llm.hashing import band_count, band_keys, text_blocks
 from tally.llm.line_dedup import dedupe_lines
 from tally.llm.membership import without
 from tally.llm.near_documents import near_duplicate_documents
@@ -170,3 +171,8 @@ def test_keys_of_lines_are_made_and_dealt_in_one_python_step(docs, monkeypatch):
     monkeypatch.setattr(line_dedup, "connected_components", components)
     line_dedup.dedupe_lines(docs)
     assert [plan.count("MapInArrow") for plan in plans] == [1]
+
+
+def test_texts_are_hashed_in_small_blocks():
+    sizes = [len(block.data) for block in text_blocks(pa.array(["some words "] * 60_000))]
+    assert sum(sizes) == 660_000 and max(sizes) <= 1 << 18
