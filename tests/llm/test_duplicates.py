@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tally.llm import storage
 from tally.llm.components import connected_components
 from tally.llm.hashing import band_count, band_keys, text_blocks
 from tally.llm.line_dedup import dedupe_lines
@@ -35,6 +36,21 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert found == {i: 100 for i in range(100, 401)} | {i: 1 for i in range(1, 90)}
 
 
+def test_components_run_one_python_step_in_a_task(spark, monkeypatch):
+    from tally.llm import components
+
+    plans = []
+
+    def stored(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return storage.stored(df, label)
+
+    monkeypatch.setattr(components, "stored", stored)
+    links = spark.range(5).selectExpr("id AS a", "id + 1 AS b").mapInArrow(lambda batches: batches, "a long, b long")
+    assert {r.component for r in connected_components(links).collect()} == {0}
+    assert max(plan.count("MapInArrow") for plan in plans) == 1
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     sets = {i: grams(t) for i, t in texts.items()}
     linked = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]

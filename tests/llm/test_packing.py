@@ -98,6 +98,12 @@ def test_repeated_rows_are_packed_each_time(spark):
         assert sorted(str(r.doc_id) for r in rows) == ["1"] * 5 + ["None"] * 3
 
 
+def test_documents_are_packed_once_however_often_the_pieces_are_read(docs):
+    for pack in (pack_documents, pack_whole_documents):
+        plan = pack(docs, TOKENIZER)._jdf.queryExecution().executedPlan().toString()
+        assert "FileScan parquet" in plan and "text#" not in plan
+
+
 def test_pieces_are_gapless_and_hardly_padded(docs):
     windows = defaultdict(list)
     for r in pack_documents(docs.coalesce(1), TOKENIZER).collect():
