@@ -29,11 +29,11 @@ def clean_requests(raw: DataFrame) -> DataFrame:
     Statuses, first match: missing_account, invalid_type, invalid_amount, ok.
     Inquiries carry no amount.
     """
-    account = trim_space(F.col("account"))
-    op = translate_op(trim_space(F.col("op")))
-    parsed = parse_amount_text(trim_space(F.col("amount")))
-    amount = F.when(op.isin(*_MOVES) & (parsed > 0), parsed)
-    staged = raw.select("seq", "ts", account.alias("account"), op.alias("op"), amount.cast("decimal(18,2)").alias("amount"))
+    # Each step reads columns of the one before, so that a text is trimmed and an amount parsed only once.
+    trimmed = raw.select("seq", "ts", *[trim_space(F.col(c)).alias(c) for c in ("account", "op", "amount")])
+    parsed = trimmed.select("seq", "ts", "account", translate_op(F.col("op")).alias("op"), parse_amount_text(F.col("amount")).alias("_parsed"))
+    amount = F.when(F.col("op").isin(*_MOVES) & (F.col("_parsed") > 0), F.col("_parsed"))
+    staged = parsed.select("seq", "ts", "account", "op", amount.cast("decimal(18,2)").alias("amount"))
     status = (F.when(F.col("account").isNull(), "missing_account")
               .when(F.col("op").isNull(), "invalid_type")
               .when(F.col("op").isin(*_MOVES) & F.col("amount").isNull(), "invalid_amount")

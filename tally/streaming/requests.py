@@ -8,6 +8,7 @@ account were settled stops the stream. Requests that fail cleaning change no bal
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +27,15 @@ _COLUMNS = ["seq", "day", "account", "op", "amount", "status", "balance_after"]
 def _settle_batch(spark: SparkSession, store: DataFrame, out: str, partition_by: list[str] | None = None):
     """foreachBatch step: settle the new requests on the saved balances, append them to ``out``/settled, save the new balances."""
     def step(batch: DataFrame, batch_id: int) -> DataFrame:
-        cleaned = clean_requests(batch)
+        # Read for good and for refused requests; on disk, as a backlog can be larger than memory.
+        cleaned = clean_requests(batch).persist(StorageLevel.DISK_ONLY)
         good = cleaned.where(F.col("status") == "ok").select(F.col("account").alias("key"), F.col("seq").alias("order"))
         saved = SavedBalances(spark, f"{out}/checkpoint/balances", "string", batch_id)
         saved.check(good)
         openings = saved.openings(store.select(F.col("account").alias("key"), to_cents(F.col("balance")).alias("cents")))
         settled = settle_requests(cleaned, openings.select(F.col("key").alias("account"), from_cents(F.col("cents")).alias("balance")))
         write_batch(settled.withColumn("day", F.to_date("ts")).select(*_COLUMNS), f"{out}/settled", batch_id, partition_by)
+        cleaned.unpersist()
         written = read_stored(spark, f"{out}/settled", f"{SETTLED_SCHEMA}, batch long").where(F.col("batch") == batch_id)
         saved.save(written.where(F.col("status").isin(OK, INSUFFICIENT, UNKNOWN)).select(
             F.col("account").alias("key"), F.col("seq").alias("order"), "status", to_cents(F.col("balance_after")).alias("cents")), openings)

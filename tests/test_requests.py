@@ -150,3 +150,16 @@ def test_deposits_and_inquiries_equal_a_plain_pass(spark, odd_dir):
     answers = {r.seq: (r.account, r.status, r.balance) for r in jobs.balance_inquiry(spark, odd_dir).collect()}
     assert answers == {r.seq: (r.account, "ok" if r.account in store else "unknown_account", store.get(r.account))
                        for r in requests if r.op == "inquiry" and r.account is not None}
+
+
+def test_cleaning_reads_each_text_once(spark):
+    # Made-up requests with blank, missing and unreadable texts.
+    rows = [(1, T0, "\u00a077 ", " DEPOSITO", "\t1e1 "), (2, T0, " \u3000", "deposit", "5"), (3, T0, None, None, None), (4, T0, "77", " ", "5"),
+            (5, T0, "77", "withdrawal", " "), (6, T0, "77", "deposit", "-5"), (7, T0, "77", "SALDO", "5"), (7, T0, "77", "Deposit", "5")]
+    cleaned = Q.clean_requests(spark.createDataFrame(rows, RAW_REQUESTS))
+    assert sorted((r.seq, r.account, r.op, r.amount, r.status) for r in cleaned.where("seq < 7").collect()) == [
+        (1, "77", "deposit", Decimal("10.00"), "ok"), (2, None, "deposit", Decimal("5.00"), "missing_account"),
+        (3, None, None, None, "missing_account"), (4, "77", None, None, "invalid_type"),
+        (5, "77", "withdrawal", None, "invalid_amount"), (6, "77", "deposit", None, "invalid_amount")]
+    assert {(r.op, r.status) for r in cleaned.where("seq = 7").collect()} == {("inquiry", "ok"), (None, "invalid_type")}
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("trim(") == 3

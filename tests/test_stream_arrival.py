@@ -70,6 +70,20 @@ def test_settlement_keeps_one_balance_per_account(spark, tmp_path):
     assert {tuple(r) for r in kept} == {("77", 1600, 8), ("78", None, 9)}
 
 
+def test_outcomes_clean_a_micro_batch_once(spark, tmp_path, monkeypatch):
+    source, kept, settle_all = str(tmp_path / "in"), [], SR.settle_requests
+
+    def record(cleaned, store):
+        kept.append(cleaned.storageLevel.useDisk)
+        return settle_all(cleaned, store)
+
+    monkeypatch.setattr(SR, "settle_requests", record)
+    put(spark, RAW_REQUESTS, [(1, T0, "77", "deposit", "2.00"), (2, T0, None, "deposit", "2.00")], source, "a")
+    store = spark.createDataFrame([], "account string, balance decimal(18,2)")
+    assert {r.status for r in SR.stream_request_outcomes(spark, source, store, str(tmp_path / "out")).collect()} == {"ok", "missing_account"}
+    assert kept == [True]
+
+
 def test_outcomes_keep_one_balance_per_account(spark, tmp_path):
     source, out = str(tmp_path / "in"), str(tmp_path / "out")
     put(spark, RAW_REQUESTS, [(i, T0, "77", "deposit", "2.00") for i in range(1, 9)], source, "a")
